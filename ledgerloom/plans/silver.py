@@ -150,17 +150,17 @@ def fact_web_events_v2(raw: DataFrame) -> DataFrame:
 # ------------------------------------------------------- runs over raw tables
 
 
-def stage_customers_from_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
+def stage_feed_customers_from_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Customer staging split of the raw feed."""
     return stage_customers(RawTables(prepare(spark), raw_dir).feed())
 
 
-def stage_orders_from_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
+def stage_feed_orders_from_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Order staging split of the raw feed."""
     return stage_orders(RawTables(prepare(spark), raw_dir).feed())
 
 
-def stage_items_from_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
+def stage_feed_items_from_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Order-item staging split of the raw feed."""
     return stage_items(RawTables(prepare(spark), raw_dir).feed())
 
