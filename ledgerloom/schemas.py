@@ -33,3 +33,28 @@ FX_ROW = _struct(("date", DATE), ("eur_usd", D))
 # Names of the raw tables and the entity tags of the feed.
 FEED, WEB_EVENTS, CATALOG, FX_RATES = "opdb_feed", "web_events", "catalog_snapshots", "fx_rates"
 CUSTOMERS, ORDERS, ORDER_ITEMS = "customers", "orders", "order_items"
+
+
+# Silver and gold tables, in output column order.
+MONEY_T = T.DecimalType(38, 9)
+DIM_CUSTOMER = _struct(
+    ("customer_id", S), ("status", S), ("country", S), ("valid_from", TS), ("valid_to", TS), ("is_current", B)
+)
+DIM_PRODUCT = _struct(
+    ("sku", S), ("title", S), ("category", S), ("unit_cost", MONEY_T), ("active_flag", B),
+    ("valid_from", DATE), ("valid_to", DATE), ("is_current", B),
+)
+FACT_ORDERS = _struct(
+    ("order_id", L), ("customer_id", S), ("order_ts", TS), ("status", S), ("item_count", L), ("currency", S),
+    ("total_amount_source", MONEY_T), ("total_amount_usd", MONEY_T),
+)
+FACT_WEB_EVENTS = EVENT_LINE
+FACT_WEB_EVENTS_V2 = T.StructType(EVENT_LINE.fields + [T.StructField("load_ts", TS, True), T.StructField("delay_h", L, True)])
+GOLD_DAILY_METRICS = _struct(
+    ("date", DATE), ("orders", L), ("gmv_usd", MONEY_T), ("aov_usd", MONEY_T),
+    ("add_to_cart_rate", D), ("conversion_rate", D),
+)
+GOLD_DAILY_LATE_IMPACT = _struct(
+    ("date", DATE), ("events", L), ("late_events", L), ("purchases", L), ("late_purchases", L),
+    ("share_late_events", D), ("share_late_purchases", D),
+)

@@ -73,9 +73,14 @@ def append_files(
 
 def read_table(spark: SparkSession, table_dir: str, schema: T.StructType, keep_file: str | None = None) -> DataFrame:
     """Reads a bronze table with its schema; the file column is dropped unless
-    ``keep_file`` names it (then it keeps that name)."""
+    ``keep_file`` names it (then it keeps that name). A table that has not
+    received any file yet reads as empty."""
     full = T.StructType(list(schema.fields) + [T.StructField(FILE_COLUMN, T.StringType(), True)])
-    df = spark.read.schema(full).parquet(table_dir)
+    path, fs = _fs(spark, table_dir)
+    if fs.exists(path):
+        df = spark.read.schema(full).parquet(table_dir)
+    else:
+        df = spark.createDataFrame([], full)
     if keep_file:
         return df.withColumnRenamed(FILE_COLUMN, keep_file)
     return df.drop(FILE_COLUMN)
