@@ -58,3 +58,7 @@ GOLD_DAILY_LATE_IMPACT = _struct(
     ("date", DATE), ("events", L), ("late_events", L), ("purchases", L), ("late_purchases", L),
     ("share_late_events", D), ("share_late_purchases", D),
 )
+DAILY_FUNNEL = _struct(
+    ("date", DATE), ("page_views", L), ("add_to_cart", L), ("checkout_start", L), ("purchase", L),
+    ("other_events", L), ("add_to_cart_rate", D), ("conversion_rate", D),
+)

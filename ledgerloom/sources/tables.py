@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -81,29 +81,31 @@ def _literal(value) -> str:
     return f"DATE'{value.isoformat()}'"
 
 
-def overwrite_days(
+def _register(spark: SparkSession, version_path: str, schema: T.StructType, day_column: str) -> str:
+    name = f"ledgerloom_days_{uuid.uuid4().hex[:12]}"
+    data_cols = [f for f in schema.fields if f.name != day_column]
+    cols_sql = ", ".join(f"`{f.name}` {_sql_type(f.dataType)}" for f in data_cols)
+    spark.sql(
+        f"CREATE TABLE {name} ({cols_sql}, `{day_column}` DATE) USING parquet "
+        f"PARTITIONED BY (`{day_column}`) LOCATION '{version_path}'"
+    )
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    return name
+
+
+def _rewrite_days(
     spark: SparkSession,
     version_path: str,
     schema: T.StructType,
     day_column: str,
     rows: DataFrame,
-    start: dt.date,
-    end: dt.date,
+    clear: Callable[[dt.date], bool],
 ) -> None:
-    """Makes the days ``start``..``end`` of a table version hold exactly
-    ``rows`` (already limited to those days); other days are not touched.
-
-    ``schema`` lists the data columns followed by the date-typed partition
-    column ``day_column``."""
-    name = f"ledgerloom_window_{uuid.uuid4().hex[:12]}"
+    """Replaces the day partitions that ``rows`` has rows for, and empties the
+    stored days for which ``clear`` is true and ``rows`` has none."""
     data_cols = [f for f in schema.fields if f.name != day_column]
-    cols_sql = ", ".join(f"`{f.name}` {_sql_type(f.dataType)}" for f in data_cols)
-    spark.sql(
-        f"CREATE TABLE {name} ({cols_sql}, `{day_column}` DATE) USING parquet "
-        f"PARTITIONED BY (`{day_column}`) LOCATION '{version_path}'"
-    )
+    name = _register(spark, version_path, schema, day_column)
     try:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         present = set()
         for (spec,) in spark.sql(f"SHOW PARTITIONS {name}").collect():
             value = spec.split("=", 1)[1]
@@ -111,7 +113,7 @@ def overwrite_days(
                 present.add(dt.date.fromisoformat(value))
         refreshed = {r[0] for r in rows.select(day_column).distinct().collect()}
         nothing = ", ".join(f"CAST(NULL AS {_sql_type(f.dataType)}) AS `{f.name}`" for f in data_cols)
-        for day in sorted(d for d in present if start <= d <= end and d not in refreshed):
+        for day in sorted(d for d in present if clear(d) and d not in refreshed):
             spark.sql(f"INSERT OVERWRITE {name} PARTITION (`{day_column}` = {_literal(day)}) SELECT {nothing} WHERE false")
         if refreshed:
             previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
@@ -124,6 +126,40 @@ def overwrite_days(
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def overwrite_days(
+    spark: SparkSession,
+    version_path: str,
+    schema: T.StructType,
+    day_column: str,
+    rows: DataFrame,
+    start: dt.date,
+    end: dt.date,
+) -> None:
+    """Makes the days ``start``..``end`` of a table version hold exactly
+    ``rows`` (already limited to those days); other days are not touched.
+
+    ``schema`` lists the data columns followed by the date-typed partition
+    column ``day_column``."""
+    _rewrite_days(spark, version_path, schema, day_column, rows, lambda d: start <= d <= end)
+
+
+def replace_days(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    day_column: str,
+    rows: DataFrame,
+    days: set,
+) -> None:
+    """Makes the listed days (``None`` for the NULL day) of a day-partitioned
+    table hold exactly ``rows``; the table is created when missing."""
+    jvm, p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        rows.select(*schema.fieldNames()).write.mode("errorifexists").partitionBy(day_column).parquet(path)
+        return
+    _rewrite_days(spark, path, schema, day_column, rows, lambda d: d in days)
+
+
 def with_day(df: DataFrame, day_column: str, day) -> DataFrame:
     """Adds the partition column ``day_column`` computed by ``day``."""
     return df.withColumn(day_column, day)
