@@ -61,11 +61,18 @@ def asof_lookup(
     valid_to: str,
     payload: Mapping[str, str],
     matched_flag: str | None = None,
+    unique_points: bool = False,
 ) -> DataFrame:
     """Left lookup: every fact row is kept once, with the payload of the
     version of its key valid at ``at`` (NULLs when none, or when the key or
-    point is NULL). ``payload`` maps output names to dimension columns."""
+    point is NULL). ``payload`` maps output names to dimension columns.
+
+    ``unique_points`` declares that the facts hold at most one row per
+    (key, point), as pre-aggregated facts do; the facts then go through the
+    sort themselves, which saves computing them twice and the join back."""
     key_col = F.col(key) if isinstance(key, str) else key
+    if unique_points:
+        return _lookup_unique(facts, key_col, at, dim, dim_key, valid_from, valid_to, payload, matched_flag)
     tagged = facts.withColumn("_fk", key_col).withColumn("_fat", at)
     points = (
         tagged.where(F.col("_fk").isNotNull() & F.col("_fat").isNotNull())
@@ -80,3 +87,27 @@ def asof_lookup(
     if matched_flag:
         out = out.withColumn(matched_flag, F.coalesce(F.col("_hit_found"), F.lit(False)))
     return out.drop("_hit_found")
+
+
+def _lookup_unique(facts, key_col, at, dim, dim_key, valid_from, valid_to, payload, matched_flag):
+    fields = [F.col(valid_to).alias("_to"), *[F.col(src).alias(out) for out, src in payload.items()]]
+    versions = dim.where(F.col(dim_key).isNotNull() & F.col(valid_from).isNotNull()).select(
+        F.col(dim_key).alias("_k"), F.col(valid_from).alias("_at"), F.lit(0).alias("_side"), F.struct(*fields).alias("_v")
+    )
+    fact_type = F.struct(*[F.col(c) for c in facts.columns])
+    probes = facts.select(key_col.alias("_k"), at.alias("_at"), F.lit(1).alias("_side"), fact_type.alias("_f"))
+    empty_v = F.lit(None).cast(versions.schema["_v"].dataType)
+    empty_f = F.lit(None).cast(probes.schema["_f"].dataType)
+    running = Window.partitionBy("_k").orderBy("_at", "_side").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = probes.withColumn("_v", empty_v).unionByName(versions.withColumn("_f", empty_f))
+    hit = F.last("_v", ignorenulls=True).over(running)
+    found = merged.withColumn("_hit", hit).where(F.col("_side") == 1)
+    ok = F.col("_at").isNotNull() & (F.col("_hit._to") >= F.col("_at"))
+    out = found.select(
+        *[F.col(f"_f.{c}").alias(c) for c in facts.columns],
+        *[F.when(ok, F.col(f"_hit.{name}")).alias(name) for name in payload],
+        F.coalesce(ok, F.lit(False)).alias("_hit_found"),
+    )
+    if matched_flag:
+        out = out.withColumn(matched_flag, F.col("_hit_found"))
+    return out.drop("_hit_found")

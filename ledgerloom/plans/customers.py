@@ -70,11 +70,27 @@ def blocked_customer_orders(fact_orders: DataFrame, dim_customer: DataFrame) ->
 
 def gmv_by_country_daily(fact_orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Non-cancelled orders and USD revenue per order day and the customer's
-    country on that day (``unknown`` when there is no version or no country)."""
-    enriched = orders_with_customer_asof(fact_orders, dim_customer)
-    return enriched.groupBy(utc_day("order_ts").alias("date"), unknown_if_null("customer_country").alias("country")).agg(
+    country on that day (``unknown`` when there is no version or no country).
+
+    Orders are first summed per (customer, day), so the point-in-time lookup
+    runs once per customer and day however many orders a customer places."""
+    per_customer_day = fact_orders.groupBy("customer_id", utc_day("order_ts").alias("date")).agg(
         non_cancelled().alias("orders"), F.sum("total_amount_usd").alias("gmv_usd")
     )
+    enriched = asof_lookup(
+        per_customer_day,
+        "customer_id",
+        utc_midnight("date"),
+        dim_customer,
+        "customer_id",
+        "valid_from",
+        "valid_to",
+        {"customer_country": "country"},
+        unique_points=True,
+    )
+    return enriched.groupBy("date", unknown_if_null("customer_country").alias("country")).agg(
+        F.sum("orders").alias("orders"), F.sum("gmv_usd").alias("gmv_usd")
+    )
 
 
 def customers_as_of(dim_customer: DataFrame, at: str = params.DEFAULT_CUSTOMER_AT) -> DataFrame:

@@ -66,9 +66,11 @@ def sku_day_totals(lines: DataFrame) -> DataFrame:
 
 
 def with_category(per_sku_day: DataFrame, dim_product: DataFrame, matched_flag: str | None = None) -> DataFrame:
-    """Adds the category of the SKU's version containing the day (NULL when none)."""
+    """Adds the category of the SKU's version containing the day (NULL when
+    none); the input holds one row per (SKU, day)."""
     return asof_lookup(
-        per_sku_day, "sku", F.col("day"), dim_product, "sku", "valid_from", "valid_to", {"category": "category"}, matched_flag
+        per_sku_day, "sku", F.col("day"), dim_product, "sku", "valid_from", "valid_to", {"category": "category"},
+        matched_flag, unique_points=True,
     )
 
 

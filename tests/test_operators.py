@@ -51,6 +51,12 @@ def test_asof_lookup_matches_range_join(spark):
     ).select("f.key", "f.at", "f.amount", "d.label").collect()
     assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, expected), key=repr)
     assert len(got) == len(facts)
+    points = fact.groupBy("key", "at").agg(F.sum("amount").alias("amount"))
+    unique = asof_lookup(points, "key", F.col("at"), dim, "key", "vf", "vt", {"label": "label"}, unique_points=True)
+    expected_points = points.alias("f").join(
+        dim.alias("d"), (F.col("f.key") == F.col("d.key")) & F.col("f.at").between(F.col("d.vf"), F.col("d.vt")), "left"
+    ).select("f.key", "f.at", "f.amount", "d.label")
+    assert sorted(map(tuple, unique.collect()), key=repr) == sorted(map(tuple, expected_points.collect()), key=repr)
 
 
 def test_interval_checks_match_pairwise_count(spark):
