@@ -43,15 +43,34 @@ def dq_gold_freshness(gold_daily_metrics: DataFrame, as_of: str = params.DEFAULT
     return count_stale(gold_daily_metrics, "date", run_day(as_of), days, "gold_freshness")
 
 
+def key_checks(df: DataFrame, key: str, required: list[str], unique_label: str, not_null_label: str) -> DataFrame:
+    """Both key checks of a fact from one aggregation by key: (test, failures)
+    rows for repeated keys and for rows missing a required column."""
+    missing = F.lit(False)
+    for c in required:
+        missing = missing | F.col(c).isNull()
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.count_if(missing).alias("missing"))
+    totals = per_key.agg(
+        F.count_if(F.col("n") > 1).alias("repeated"), F.coalesce(F.sum("missing"), F.lit(0)).cast("long").alias("missing")
+    )
+    return totals.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit(unique_label).alias("test"), F.col("repeated").alias("failures")),
+                F.struct(F.lit(not_null_label).alias("test"), F.col("missing").alias("failures")),
+            )
+        ).alias("r")
+    ).select("r.test", "r.failures")
+
+
 def dq_checks(
     fact_orders: DataFrame, fact_web_events: DataFrame, gold_daily_metrics: DataFrame, as_of: str = params.DEFAULT_AS_OF
 ) -> DataFrame:
-    """The five checks as (test, failures) rows."""
+    """The five checks as (test, failures) rows: each fact is aggregated once
+    by its key for both of its checks."""
     return (
-        dq_orders_pk_unique(fact_orders)
-        .unionByName(dq_events_pk_unique(fact_web_events))
-        .unionByName(dq_orders_not_null(fact_orders))
-        .unionByName(dq_events_not_null(fact_web_events))
+        key_checks(fact_orders, "order_id", ["order_id", "order_ts"], "fact_orders_pk_unique", "orders_not_null")
+        .unionByName(key_checks(fact_web_events, "event_id", ["event_id", "ts"], "fact_web_events_pk_unique", "events_not_null"))
         .unionByName(dq_gold_freshness(gold_daily_metrics, as_of).withColumnRenamed("stale_days", "failures"))
     )
 
