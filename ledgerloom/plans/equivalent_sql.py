@@ -1,4 +1,4 @@
-"""Reference SQL of the queries that SQL can state exactly, for DuckDB.
+"""Equivalent SQL of the queries that SQL can state exactly, for DuckDB.
 
 Each ``<query>.sql`` file beside the query's module reads the raw tables as
 views named ``opdb_feed``, ``web_events``, ``catalog_snapshots`` and
@@ -14,7 +14,7 @@ from importlib import resources
 SQL_PACKAGE = "ledgerloom.plans"
 
 
-def oracle_queries() -> dict[str, str]:
+def equivalent_sql() -> dict[str, str]:
     """Query name -> SQL text, for every ``.sql`` file of the plans package."""
     out = {}
     for entry in resources.files(SQL_PACKAGE).iterdir():

@@ -10,7 +10,7 @@ nobody reads. Older versions stay for readers that are still open.
 Rebuilding a range of days changes only those day partitions of the current
 version: days with new rows are replaced by a dynamic partition overwrite,
 and days left without rows are emptied by a static partition overwrite with
-no rows, both through a table registered over the version's folder.
+no rows through a table registered over the version's folder.
 """
 
 from __future__ import annotations
@@ -93,6 +93,18 @@ def _register(spark: SparkSession, version_path: str, schema: T.StructType, day_
     return name
 
 
+def _stored_days(spark: SparkSession, path: str, day_column: str) -> set[dt.date]:
+    """Dates of the non-NULL day partitions present under a table folder."""
+    jvm, p, fs = _fs(spark, path)
+    prefix = f"{day_column}="
+    out = set()
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and name != f"{prefix}__HIVE_DEFAULT_PARTITION__":
+            out.add(dt.date.fromisoformat(name[len(prefix):]))
+    return out
+
+
 def _rewrite_days(
     spark: SparkSession,
     version_path: str,
@@ -101,27 +113,28 @@ def _rewrite_days(
     rows: DataFrame,
     clear: Callable[[dt.date], bool],
 ) -> None:
-    """Replaces the day partitions that ``rows`` has rows for, and empties the
-    stored days for which ``clear`` is true and ``rows`` has none."""
+    """Replaces the day partitions that ``rows`` has rows for (a dynamic
+    partition overwrite of the folder), and empties the stored days for which
+    ``clear`` is true and ``rows`` has none (a static partition overwrite with
+    no rows, through a table registered over the folder for that step)."""
     data_cols = [f for f in schema.fields if f.name != day_column]
+    refreshed = {r[0] for r in rows.select(day_column).distinct().collect()}
+    emptied = sorted(d for d in _stored_days(spark, version_path, day_column) if clear(d) and d not in refreshed)
+    if refreshed:
+        (
+            rows.select(*[f.name for f in data_cols], day_column)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(day_column)
+            .parquet(version_path)
+        )
+    if not emptied:
+        return
     name = _register(spark, version_path, schema, day_column)
     try:
-        present = set()
-        for (spec,) in spark.sql(f"SHOW PARTITIONS {name}").collect():
-            value = spec.split("=", 1)[1]
-            if value != "__HIVE_DEFAULT_PARTITION__":
-                present.add(dt.date.fromisoformat(value))
-        refreshed = {r[0] for r in rows.select(day_column).distinct().collect()}
         nothing = ", ".join(f"CAST(NULL AS {_sql_type(f.dataType)}) AS `{f.name}`" for f in data_cols)
-        for day in sorted(d for d in present if clear(d) and d not in refreshed):
+        for day in emptied:
             spark.sql(f"INSERT OVERWRITE {name} PARTITION (`{day_column}` = {_literal(day)}) SELECT {nothing} WHERE false")
-        if refreshed:
-            previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-            try:
-                rows.select(*[f.name for f in data_cols], day_column).write.insertInto(name, overwrite=True)
-            finally:
-                spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
