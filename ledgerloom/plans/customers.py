@@ -35,6 +35,17 @@ def daily_order_totals(fact_orders: DataFrame) -> DataFrame:
     )
 
 
+def order_status_daily(fact_orders: DataFrame) -> DataFrame:
+    """Per UTC order day and order status as written (NULL is its own status):
+    order rows, item rows and USD revenue, to size cancellations and unpaid
+    orders against the revenue they carry."""
+    return fact_orders.groupBy(utc_day("order_ts").alias("date"), "status").agg(
+        F.count(F.lit(1)).alias("order_rows"),
+        F.sum("item_count").cast("long").alias("item_rows"),
+        F.sum("total_amount_usd").alias("gmv_usd"),
+    )
+
+
 def customer_order_summary(fact_orders: DataFrame) -> DataFrame:
     """Lifetime totals per customer id as written (NULL is one customer)."""
     return fact_orders.groupBy("customer_id").agg(
@@ -133,6 +144,11 @@ def daily_order_totals_from_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
     return daily_order_totals(_facts(spark, raw_dir)[0])
 
 
+def order_status_daily_from_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Order rows and revenue per day and status over the raw tables."""
+    return order_status_daily(_facts(spark, raw_dir)[0])
+
+
 def customer_order_summary_from_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Lifetime order totals per customer over the raw tables."""
     return customer_order_summary(_facts(spark, raw_dir)[0])

@@ -9,7 +9,7 @@ from ledgerloom.functions import is_exactly, utc_day
 from ledgerloom.operators.aggregates import FUNNEL_STAGES, funnel_rates, ratio, stage_counts, top_k
 from ledgerloom.operators.lateness import LATE_THRESHOLD_HOURS, is_late
 from ledgerloom.plans import params, silver
-from ledgerloom.plans.sales import epoch_seconds
+from ledgerloom.plans.sales import epoch_seconds, unknown_if_null, with_category
 from ledgerloom.session import prepare
 from ledgerloom.sources.raw import RawTables
 
@@ -140,6 +140,21 @@ def approx_top_viewed_skus(
     return top_k(counts, "views", k, [F.col("sku").asc()])
 
 
+def daily_category_funnel(fact_web_events: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Funnel counts per UTC event day and the category the event's SKU had
+    that day (``unknown`` without a SKU, a version or a category), with all
+    events of the group. Events are first counted per (SKU, day), so the
+    point-in-time category lookup runs once per SKU and day."""
+    per_sku_day = fact_web_events.groupBy("sku", utc_day("ts").alias("day")).agg(
+        *stage_counts(absent_as_null=False), F.count(F.lit(1)).alias("events")
+    )
+    categorized = with_category(per_sku_day, dim_product)
+    sums = [F.sum(name).cast("long").alias(name) for name, _ in FUNNEL_STAGES]
+    return categorized.groupBy(F.col("day").alias("date"), unknown_if_null("category").alias("category")).agg(
+        *sums, F.sum("events").cast("long").alias("events")
+    )
+
+
 # ------------------------------------------------------- runs over raw tables
 
 
@@ -195,3 +210,9 @@ def approx_delay_percentiles_from_raw(spark: SparkSession, raw_dir: str) -> Data
 def approx_top_viewed_skus_from_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Most viewed SKUs of the trailing fourteen days."""
     return approx_top_viewed_skus(silver.fact_web_events(_events(spark, raw_dir)))
+
+
+def daily_category_funnel_from_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Funnel per event day and product category over the raw tables."""
+    raw = RawTables(prepare(spark), raw_dir)
+    return daily_category_funnel(silver.fact_web_events(raw.web_events()), silver.dim_product(raw.catalog()))
