@@ -84,9 +84,11 @@ def merge_scd2(
     open_end: Column,
     batch_id: str,
     buckets: int = DEFAULT_BUCKETS,
+    time_bucket: Column | None = None,
 ) -> bool:
     """Merges new versions (key, valid_from, payload...) into a stored SCD2
-    table; returns False when the batch was already merged."""
+    table; returns False when the batch was already merged. ``time_bucket``
+    splits each key's history for the version ordering, as in :func:`scd2`."""
     log = f"{state_dir}/_batches"
     if batch_id in batches.processed(spark, log):
         return False
@@ -102,7 +104,7 @@ def merge_scd2(
         else:
             candidates = incoming
         merged = keep_first(candidates.drop(BUCKET), [key, valid_from], list(payload))
-        rebuilt = scd2(merged, key, valid_from, close, open_end).select(*schema.fieldNames())
+        rebuilt = scd2(merged, key, valid_from, close, open_end, time_bucket).select(*schema.fieldNames())
         rebuilt = rebuilt.withColumn(BUCKET, _bucket_of(key, buckets))
         _overwrite_partitions(_staged(spark, state_dir, rebuilt), table, [BUCKET])
     batches.record(spark, log, [batch_id])
@@ -128,6 +130,7 @@ def merge_customer_batch(spark: SparkSession, state_dir: str, feed_batch: DataFr
     return merge_scd2(
         spark, state_dir, versions, schemas.DIM_CUSTOMER, "customer_id", "valid_from", ["status", "country"],
         lambda nxt: nxt - F.expr("INTERVAL 1 SECOND"), F.lit(OPEN_END_TIMESTAMP).cast("timestamp"), batch_id, buckets,
+        utc_day("valid_from"),
     )
 
 
@@ -138,6 +141,7 @@ def merge_product_batch(spark: SparkSession, state_dir: str, catalog_batch: Data
         spark, state_dir, versions, schemas.DIM_PRODUCT, "sku", "valid_from",
         ["title", "category", "unit_cost", "active_flag"],
         lambda nxt: F.date_sub(nxt, 1), F.lit(OPEN_END_DATE).cast("date"), batch_id, buckets,
+        F.trunc("valid_from", "month"),
     )
 
 

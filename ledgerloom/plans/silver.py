@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import OPEN_END_DATE, OPEN_END_TIMESTAMP, instant, money
+from ledgerloom.functions import OPEN_END_DATE, OPEN_END_TIMESTAMP, instant, money, utc_day
 from ledgerloom.operators.currency import to_usd
 from ledgerloom.operators.dedup import keep_earliest, keep_first
 from ledgerloom.operators.feed import customer_rows, item_rows, order_rows
@@ -64,6 +64,7 @@ def dim_customer(feed: DataFrame) -> DataFrame:
         "valid_from",
         close=lambda nxt: nxt - F.expr("INTERVAL 1 SECOND"),
         open_end=F.lit(OPEN_END_TIMESTAMP).cast("timestamp"),
+        bucket=utc_day("valid_from"),
     ).select("customer_id", "status", "country", "valid_from", "valid_to", "is_current")
 
 
@@ -94,6 +95,7 @@ def dim_product(catalog: DataFrame) -> DataFrame:
         "valid_from",
         close=lambda nxt: F.date_sub(nxt, 1),
         open_end=F.lit(OPEN_END_DATE).cast("date"),
+        bucket=F.trunc("valid_from", "month"),
     ).select("sku", "title", "category", "unit_cost", "active_flag", "valid_from", "valid_to", "is_current")
 
 

@@ -100,3 +100,18 @@ def test_sub_second_versions_give_inverted_intervals(spark):
     rows = dim_customer(feed(spark, extra)).where("customer_id = 'C9'").orderBy("valid_from").collect()
     assert rows[0].valid_to < rows[0].valid_from
     assert rows[0].valid_to == dt.datetime(2024, 1, 2, 9, 59, 59, 700000)
+
+
+def test_bucketed_scd2_matches_single_window(spark):
+    from ledgerloom.operators.scd2 import scd2
+
+    rng = random.Random(5)
+    rows = {(rng.choice(["hot", "hot", "hot", "a", "b"]), rng.randint(0, 400)) for _ in range(600)}
+    df = spark.createDataFrame([(k, t, f"{k}{t}") for k, t in rows], "k string, t int, v string")
+
+    def close(n):
+        return n - 1
+
+    plain = scd2(df, "k", "t", close, F.lit(10**6)).collect()
+    bucketed = scd2(df, "k", "t", close, F.lit(10**6), bucket=(F.col("t") / 37).cast("int")).collect()
+    assert sorted(map(tuple, plain)) == sorted(map(tuple, bucketed))
