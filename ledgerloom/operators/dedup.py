@@ -1,18 +1,19 @@
 """Keeping one row per key.
 
-Both variants are grouped aggregations of ``min(struct(...))`` rather than a
-``row_number`` window: the aggregate combines rows on the map side before the
-shuffle, so exact repeats and a hot key (for example every NULL id in one
-group) shrink to one row per task before anything moves. Struct ordering
-compares fields left to right with NULLs first, which gives "earliest, NULL
-first" directly, and the remaining fields make the survivor deterministic.
+Both variants rank the rows of each key with ``row_number`` and keep the
+first. Filtering on the first rank lets Spark plan a partial group limit on
+the map side, before the shuffle, so exact repeats and a hot key (for example
+every NULL id in one group) shrink to one row per task before anything
+moves. Rows are ordered by the given columns and then by all remaining
+columns, ascending with NULLs first, so the survivor is always the same whole
+input row; the sort is generated code on plain columns.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -25,10 +26,8 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) ->
     fields = [*order, *rest]
     if not fields:
         return df.select(*keys).distinct()
-    best = F.min(F.struct(*[F.col(c) for c in fields])).alias("_best")
-    return df.groupBy(*keys).agg(best).select(
-        *[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in df.columns]
-    )
+    ranking = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in fields])
+    return df.withColumn("_rank", F.row_number().over(ranking)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def keep_earliest(df: DataFrame, key: str, ts: str, tiebreak: Sequence[str] = ()) -> DataFrame:
