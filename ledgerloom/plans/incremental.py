@@ -23,7 +23,6 @@ orders whose ids gained items.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,7 +37,7 @@ from ledgerloom.operators.feed import customer_rows, item_rows, order_rows
 from ledgerloom.operators.joins import daily_rates, join_daily_rate
 from ledgerloom.operators.scd2 import scd2
 from ledgerloom.plans import silver
-from ledgerloom.sources import batches
+from ledgerloom.sources import batches, staging
 
 DEFAULT_BUCKETS = 64
 BUCKET = "_bucket"
@@ -50,14 +49,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _staged(spark: SparkSession, state_dir: str, df: DataFrame) -> DataFrame:
-    """Writes ``df`` to a new staging folder of the state and reads it back, so
-    the following overwrite does not read the partitions it replaces."""
-    path = f"{state_dir}/_staging/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def _overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     (
         df.repartition(*[F.col(c) for c in partition_cols])
@@ -106,7 +97,9 @@ def merge_scd2(
         merged = keep_first(candidates.drop(BUCKET), [key, valid_from], list(payload))
         rebuilt = scd2(merged, key, valid_from, close, open_end, time_bucket).select(*schema.fieldNames())
         rebuilt = rebuilt.withColumn(BUCKET, _bucket_of(key, buckets))
-        _overwrite_partitions(_staged(spark, state_dir, rebuilt), table, [BUCKET])
+        staged, folder = staging.stage(spark, state_dir, rebuilt, "merge")
+        _overwrite_partitions(staged, table, [BUCKET])
+        staging.remove(spark, folder)
     batches.record(spark, log, [batch_id])
     return True
 
@@ -210,7 +203,9 @@ def append_orders_batch(spark: SparkSession, state_dir: str, feed_batch: DataFra
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    _overwrite_partitions(_staged(spark, state_dir, out), fact, FACT_PARTITIONS)
+    staged, folder = staging.stage(spark, state_dir, out, "orders")
+    _overwrite_partitions(staged, fact, FACT_PARTITIONS)
+    staging.remove(spark, folder)
     batches.record(spark, log, files)
     return files
 
