@@ -67,10 +67,22 @@ def late_events_impact(fact_web_events_v2: DataFrame, threshold_h: int = LATE_TH
     )
     return daily.agg(
         ratio(F.sum("late"), F.sum("events")).alias("share_late_events"),
-        F.avg(ratio("late_purchases", "purchases")).alias("avg_daily_late_purchase_share"),
+        exact_mean_ratio("late_purchases", "purchases").alias("avg_daily_late_purchase_share"),
     )
 
 
+def exact_mean_ratio(num: str, den: str) -> F.Column:
+    """Mean of num/den over rows with den > 0, as a double, NULL without any.
+
+    Each ratio is an exact decimal with 18 places (rounded half up) and their
+    sum is exact, so the mean does not depend on the order in which tasks
+    add up their rows; the decimal is then converted to the nearest double
+    through its decimal text."""
+    exact = F.when(F.col(den) > 0, F.col(num).cast("decimal(20,0)") / F.col(den).cast("decimal(20,0)"))
+    mean = F.sum(exact) / F.count(exact)
+    return mean.cast("decimal(38,18)").cast("string").cast("double")
+
+
 def delay_histogram(fact_web_events_v2: DataFrame, threshold_h: int = LATE_THRESHOLD_HOURS) -> DataFrame:
     """Kept events and purchases per whole hour of delay, with the late flag."""
     return fact_web_events_v2.groupBy("delay_h").agg(
