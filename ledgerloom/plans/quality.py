@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions import utc_day
 from ledgerloom.operators.quality import check_not_null, check_unique, count_stale, interval_checks
 from ledgerloom.plans import gold, params, silver
 from ledgerloom.plans.sales import epoch_seconds
@@ -14,7 +15,7 @@ from ledgerloom.sources.raw import RawTables
 
 def run_day(as_of: str) -> F.Column:
     """The UTC date of the run instant."""
-    return F.to_date(F.timestamp_seconds(F.lit(epoch_seconds(as_of))))
+    return utc_day(F.timestamp_seconds(F.lit(epoch_seconds(as_of))))
 
 
 def dq_orders_pk_unique(fact_orders: DataFrame) -> DataFrame:
