@@ -29,7 +29,14 @@ def count_stale(df: DataFrame, date_col: str, run_day: Column, days: int, label:
     return df.agg(stale.alias(out)).select(F.lit(label).alias("test"), out)
 
 
-def interval_checks(dim: DataFrame, key: str, valid_from: str, valid_to: str, order_value: Column) -> DataFrame:
+def interval_checks(
+    dim: DataFrame,
+    key: str,
+    valid_from: str,
+    valid_to: str,
+    order_value,
+    bucket_width: int | None = None,
+) -> DataFrame:
     """Three counts for a validity-interval dimension, as (check, failures):
     ``current_not_one`` keys without exactly one current row, ``overlap``
     unordered pairs of non-inverted rows of one key whose closed intervals
@@ -39,8 +46,11 @@ def interval_checks(dim: DataFrame, key: str, valid_from: str, valid_to: str, or
     overlap exactly when the later one starts inside the earlier one, so each
     start is charged with the intervals that started strictly before it minus
     those that also ended strictly before it, plus the pairs sharing one start.
-    ``order_value`` maps a bound to a number (epoch days or microseconds), so a
-    range frame can count strictly earlier bounds.
+    ``order_value`` maps a bound to a number (epoch days or microseconds).
+
+    With ``bucket_width`` the running counts are taken within buckets of that
+    many units and offset by per-key prefix sums over one row per bucket, so
+    no task holds a whole key's history.
     """
     current = (
         dim.groupBy(key)
@@ -52,18 +62,39 @@ def interval_checks(dim: DataFrame, key: str, valid_from: str, valid_to: str, or
         F.lit("inverted").alias("check"), "failures"
     )
     proper = dim.where(F.col(valid_to) >= F.col(valid_from))
+
     def bound(c: str) -> Column:
         return order_value(F.col(c))
 
     starts = proper.select(F.col(key).alias("_k"), bound(valid_from).alias("_t"), F.lit(1).alias("_s"), F.lit(0).alias("_e"))
     ends = proper.select(F.col(key).alias("_k"), bound(valid_to).alias("_t"), F.lit(0).alias("_s"), F.lit(1).alias("_e"))
-    before = Window.partitionBy("_k").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
-    charged = (
-        starts.unionByName(ends)
-        .withColumn("_started", F.coalesce(F.sum("_s").over(before), F.lit(0)))
-        .withColumn("_ended", F.coalesce(F.sum("_e").over(before), F.lit(0)))
-        .where(F.col("_s") == 1)
-    )
+    bounds = starts.unionByName(ends)
+    if bucket_width is None:
+        before = Window.partitionBy("_k").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
+        charged = (
+            bounds.withColumn("_started", F.coalesce(F.sum("_s").over(before), F.lit(0)))
+            .withColumn("_ended", F.coalesce(F.sum("_e").over(before), F.lit(0)))
+            .where(F.col("_s") == 1)
+        )
+    else:
+        bucketed = bounds.withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_width)))
+        before = Window.partitionBy("_k", "_b").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
+        earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+        totals = bucketed.groupBy("_k", "_b").agg(F.sum("_s").alias("_bs"), F.sum("_e").alias("_be"))
+        prior = totals.select(
+            "_k",
+            "_b",
+            F.coalesce(F.sum("_bs").over(earlier), F.lit(0)).alias("_prior_s"),
+            F.coalesce(F.sum("_be").over(earlier), F.lit(0)).alias("_prior_e"),
+        )
+        charged = (
+            bucketed.withColumn("_in_s", F.coalesce(F.sum("_s").over(before), F.lit(0)))
+            .withColumn("_in_e", F.coalesce(F.sum("_e").over(before), F.lit(0)))
+            .where(F.col("_s") == 1)
+            .join(prior, ["_k", "_b"], "left")
+            .withColumn("_started", F.col("_in_s") + F.col("_prior_s"))
+            .withColumn("_ended", F.col("_in_e") + F.col("_prior_e"))
+        )
     crossing = charged.agg(F.sum(F.col("_started") - F.col("_ended")).alias("n"))
     same_start = (
         starts.groupBy("_k", "_t")

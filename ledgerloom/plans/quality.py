@@ -13,6 +13,11 @@ from ledgerloom.session import prepare
 from ledgerloom.sources.raw import RawTables
 
 
+# Bucket widths of the interval checks: a day of microseconds, a month of days.
+DAY_MICROS = 86_400_000_000
+MONTH_DAYS = 31
+
+
 def run_day(as_of: str) -> F.Column:
     """The UTC date of the run instant."""
     return utc_day(F.timestamp_seconds(F.lit(epoch_seconds(as_of))))
@@ -79,8 +84,8 @@ def dq_checks(
 def dq_dim_intervals(dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Interval health of both history dimensions: keys without exactly one
     current row, overlapping versions and inverted intervals."""
-    customer = interval_checks(dim_customer, "customer_id", "valid_from", "valid_to", F.unix_micros)
-    product = interval_checks(dim_product, "sku", "valid_from", "valid_to", F.unix_date)
+    customer = interval_checks(dim_customer, "customer_id", "valid_from", "valid_to", F.unix_micros, DAY_MICROS)
+    product = interval_checks(dim_product, "sku", "valid_from", "valid_to", F.unix_date, MONTH_DAYS)
     return customer.select(F.lit("dim_customer").alias("dimension"), "check", "failures").unionByName(
         product.select(F.lit("dim_product").alias("dimension"), "check", "failures")
     )

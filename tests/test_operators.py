@@ -68,6 +68,8 @@ def test_interval_checks_match_pairwise_count(spark):
             rows.append((key, start, start + rng.randint(-3, 10), rng.random() < 0.3))
     df = spark.createDataFrame(rows, "k int, vf int, vt int, is_current boolean")
     got = {r.check: r.failures for r in interval_checks(df, "k", "vf", "vt", lambda c: c.cast("long")).collect()}
+    bucketed = {r.check: r.failures for r in interval_checks(df, "k", "vf", "vt", lambda c: c.cast("long"), 7).collect()}
+    assert bucketed == got
     proper = [r for r in rows if r[2] >= r[1]]
     overlap = sum(
         1
