@@ -29,8 +29,13 @@ CSV_OPTIONS = {
 
 
 def source_file() -> Column:
-    """Name (without folder) of the file a row was read from."""
-    return F.col("_metadata.file_name")
+    """Name (without folder) of the file a row was read from.
+
+    The metadata column holds the name as it appears in the file's URI, with
+    characters such as spaces and ``%`` percent-encoded; it is decoded back to
+    the real name (a ``+`` is literal in a URI path, so it is kept)."""
+    encoded = F.col("_metadata.file_name")
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
 def list_files(spark: SparkSession, folder: str, suffixes: Sequence[str] = ()) -> list[str]:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom import schemas
 from ledgerloom.session import prepare
+from ledgerloom.sources.files import source_file
 
 
 def feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -24,7 +25,7 @@ def feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) ->
         .option("maxFilesPerTrigger", files_per_batch)
         .option("pathGlobFilter", "*.jsonl")
         .json(landing)
-        .select(*schemas.FEED_LINE.fieldNames(), F.col("_metadata.file_name").alias("src_file"))
+        .select(*schemas.FEED_LINE.fieldNames(), source_file().alias("src_file"))
     )
 
 
