@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from ledgerloom.plans import audits, customers, events, gold, quality, sales, silver
+from ledgerloom.plans import audits, customers, events, gold, quality, sales, silver, warehouse
 
-MODULES = (silver, gold, sales, events, customers, audits, quality)
+MODULES = (silver, gold, sales, events, customers, audits, quality, warehouse)
 
 
 def run_function(name: str):

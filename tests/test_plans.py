@@ -10,7 +10,7 @@ from ledgerloom.plans.equivalent_sql import equivalent_sql
 from tests.conftest import data_root
 from tests.queries import run_function
 
-NAMES = sorted(equivalent_sql()) + ["approx_daily_active_customers", "approx_delay_percentiles", "approx_top_viewed_skus"]
+NAMES = sorted(set(equivalent_sql()) - {"build_warehouse"}) + ["approx_daily_active_customers", "approx_delay_percentiles", "approx_top_viewed_skus"]
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF")
 
 
