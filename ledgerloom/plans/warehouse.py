@@ -9,6 +9,7 @@ anything arrived, then stores the quality checks and the three reports.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -73,10 +74,15 @@ def write_table(df: DataFrame, warehouse_dir: str, name: str) -> str:
     return tables.replace_table(out, table_dir(warehouse_dir, name), spec.day_column)
 
 
-def read_warehouse_table(spark: SparkSession, warehouse_dir: str, name: str) -> DataFrame:
-    """The current version of a warehouse table, without added partition columns."""
+def read_warehouse_table(spark: SparkSession, warehouse_dir: str, name: str, since_day: str | None = None) -> DataFrame:
+    """The current version of a warehouse table, without added partition
+    columns. ``since_day`` keeps only day partitions on or after that date, so
+    a trailing-window report reads only the partitions it needs."""
     spec = SPECS[name]
-    return tables.read_table(spark, table_dir(warehouse_dir, name), spec.stored_schema, spec.columns)
+    df = tables.read_table(spark, table_dir(warehouse_dir, name), spec.stored_schema)
+    if since_day is not None:
+        df = df.where(F.col(spec.day_column) >= F.lit(since_day).cast("date"))
+    return df.select(*spec.columns)
 
 
 @dataclass(frozen=True)
@@ -155,6 +161,12 @@ def bronze_inputs(spark: SparkSession, warehouse_dir: str) -> Inputs:
     )
 
 
+def window_start_day(as_of: str, days: int) -> str:
+    """First UTC day touched by a trailing window of ``days`` days before ``as_of``."""
+    start = dt.datetime.fromtimestamp(sales.trailing_cutoff(as_of, days), dt.timezone.utc)
+    return start.date().isoformat()
+
+
 def _complete(spark: SparkSession, warehouse_dir: str) -> bool:
     names = [*SILVER, *GOLD, "dq_checks", *REPORTS]
     return all(tables.current_version(spark, table_dir(warehouse_dir, n)) for n in names)
@@ -181,7 +193,10 @@ def daily_refresh(spark: SparkSession, landing: Landing, warehouse_dir: str, as_
         tables.replace_table(checks, table_dir(warehouse_dir, "dq_checks"), None)
         reports = {
             "top_categories_gmv": sales.top_categories_gmv(inputs.feed, inputs.fx, read("dim_product"), as_of),
-            "conversion_funnel": event_reports.conversion_funnel(read("fact_web_events"), as_of),
+            "conversion_funnel": event_reports.conversion_funnel(
+                read_warehouse_table(spark, warehouse_dir, "fact_web_events", window_start_day(as_of, params.FUNNEL_DAYS)),
+                as_of,
+            ),
             "late_events_impact": event_reports.late_events_impact(read("fact_web_events_v2")),
         }
         for name, df in reports.items():
