@@ -10,7 +10,6 @@ commits, so no part of that file is appended.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerloom import schemas
 from ledgerloom.session import prepare
