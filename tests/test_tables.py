@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import types as T
 
+from ledgerloom import schemas
 from ledgerloom.sources import bronze, files, tables
 
 D = dt.date
@@ -65,3 +66,43 @@ def test_bronze_keeps_file_names_and_loads_each_once(spark, work):
     got = sorted((r.src_file, r.order_id) for r in bronze.read_feed_table(spark, f"{work}/b").collect())
     assert got == sorted([(n, 1) for n in names] * 2)
     assert [p.rsplit("/", 1)[-1] for p in files.list_files(spark, land, [".jsonl"])] == sorted(names)
+
+
+def test_bad_rate_value_fails_the_load(spark, work):
+    land = f"{work}/fx"
+    os.makedirs(land)
+    with open(f"{land}/fx_rates.csv", "w") as fh:
+        # Made-up rates with one value that is not a number.
+        fh.write("date,eur_usd\n2024-01-01,1.0850\n2024-01-02,abc\n")
+    with pytest.raises(Exception):
+        bronze.load_fx(spark, land, f"{work}/b")
+    assert bronze.loaded_files(spark, f"{work}/b") == set()
+
+
+def test_unparseable_event_time_fails_the_load(spark, work):
+    land = f"{work}/events"
+    os.makedirs(land)
+    with open(f"{land}/web_events_2024-01-01.jsonl", "w") as fh:
+        # Made-up events; the second has a time that does not parse.
+        fh.write('{"event_id":"a","ts":"2024-01-01T10:00:00Z","event":"page_view"}\n')
+        fh.write('{"event_id":"b","ts":"yesterday","event":"page_view"}\n')
+    with pytest.raises(Exception):
+        bronze.load_events(spark, land, f"{work}/b", with_load_day=False)
+    assert bronze.loaded_files(spark, f"{work}/b") == set()
+
+
+def test_csv_and_parquet_snapshots_give_the_same_rows(spark, work):
+    land = f"{work}/catalog"
+    # Made-up snapshot rows with commas, quotes, spaces, non-ASCII text and NULLs.
+    data = [("S1", 'Mug, "large"', " books ", 1.5, True, "2024-01-01"), ("S2", "Größe", None, None, None, "2024-01-01")]
+    df = spark.createDataFrame(data, schemas.CATALOG_ROW)
+    df.coalesce(1).write.parquet(f"{work}/p")
+    df.coalesce(1).write.options(**files.CSV_OPTIONS).csv(f"{work}/c")
+    os.makedirs(land)
+    part = [f for f in os.listdir(f"{work}/p") if f.endswith(".parquet")][0]
+    os.rename(f"{work}/p/{part}", f"{land}/products_a.parquet")
+    part = [f for f in os.listdir(f"{work}/c") if f.endswith(".csv")][0]
+    os.rename(f"{work}/c/{part}", f"{land}/products_b.csv")
+    bronze.load_catalog(spark, land, f"{work}/b")
+    got = sorted(map(tuple, bronze.read_catalog_table(spark, f"{work}/b").collect()), key=repr)
+    assert got == sorted(data * 2, key=repr)
