@@ -6,8 +6,8 @@ WITH ev AS (
 fact_web_events AS (
   SELECT event_id, ts, customer_id, event, sku, device FROM (
     SELECT *, row_number() OVER (PARTITION BY event_id
-                                 ORDER BY ts NULLS FIRST, customer_id NULLS FIRST, event NULLS FIRST,
-                                          sku NULLS FIRST, device NULLS FIRST) AS rn
+                                 ORDER BY ts NULLS FIRST, load_day NULLS FIRST, customer_id NULLS FIRST,
+                                          event NULLS FIRST, sku NULLS FIRST, device NULLS FIRST) AS rn
     FROM ev) WHERE rn = 1
 ),
 counts AS (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import OPEN_END_DATE, OPEN_END_TIMESTAMP, instant, money, utc_day
 from ledgerloom.operators.currency import to_usd
-from ledgerloom.operators.dedup import keep_earliest, keep_first
+from ledgerloom.operators.dedup import keep_first
 from ledgerloom.operators.feed import customer_rows, item_rows, order_rows
 from ledgerloom.operators.joins import attach_child_count, daily_rates, join_daily_rate
 from ledgerloom.operators.lateness import with_lateness
@@ -133,20 +133,27 @@ def typed_events(raw: DataFrame) -> DataFrame:
     return raw.select(*cols)
 
 
+def kept_events(raw: DataFrame) -> DataFrame:
+    """One row per event id (NULL ids together): the copy with the earliest
+    event time, NULL first, then the earliest arrival day when the input has
+    one, then the remaining columns. Both event facts keep the same copy, so
+    the warehouse deduplicates the click-stream once."""
+    events = typed_events(raw)
+    order = ["ts", "load_day"] if "load_day" in events.columns else ["ts"]
+    return keep_first(events, ["event_id"], order)
+
+
 def fact_web_events(raw: DataFrame) -> DataFrame:
     """One row per event id (NULL ids together), the copy with the earliest
     event time, NULL first. A late copy 36 hours earlier therefore wins and
     moves its event to an earlier day."""
-    events = typed_events(raw).select(*EVENT_COLUMNS)
-    return keep_earliest(events, "event_id", "ts")
+    return kept_events(raw).select(*EVENT_COLUMNS)
 
 
 def fact_web_events_v2(raw: DataFrame) -> DataFrame:
     """As :func:`fact_web_events`, plus the end of the kept row's arrival day
     (``load_ts``) and the whole hours of delay (``delay_h``)."""
-    events = typed_events(raw)
-    kept = keep_earliest(events, "event_id", "ts", ["load_day"])
-    return with_lateness(kept).select(*EVENT_COLUMNS, "load_ts", "delay_h")
+    return with_lateness(kept_events(raw)).select(*EVENT_COLUMNS, "load_ts", "delay_h")
 
 
 # ------------------------------------------------------- runs over raw tables

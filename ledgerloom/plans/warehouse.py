@@ -97,19 +97,17 @@ class Inputs:
 
 def build_warehouse(spark: SparkSession, inputs: Inputs, warehouse_dir: str) -> DataFrame:
     """Replaces the seven tables, silver first; returns (table_name, rows)."""
-    silver_models = {
-        "dim_customer": lambda: silver.dim_customer(inputs.feed),
-        "dim_product": lambda: silver.dim_product(inputs.catalog),
-        "fact_orders": lambda: silver.fact_orders(inputs.feed, inputs.fx),
-        "fact_web_events": lambda: silver.fact_web_events(inputs.web_events),
-        "fact_web_events_v2": lambda: silver.fact_web_events_v2(inputs.web_events),
-    }
-    for name in SILVER:
-        write_table(silver_models[name](), warehouse_dir, name)
-
     def read(name: str) -> DataFrame:
         return read_warehouse_table(spark, warehouse_dir, name)
 
+    write_table(silver.dim_customer(inputs.feed), warehouse_dir, "dim_customer")
+    write_table(silver.dim_product(inputs.catalog), warehouse_dir, "dim_product")
+    write_table(silver.fact_orders(inputs.feed, inputs.fx), warehouse_dir, "fact_orders")
+    # Both event facts keep the same copy of each event: deduplicate once, then
+    # project the late-arrival fact down to the plain one.
+    write_table(silver.fact_web_events_v2(inputs.web_events), warehouse_dir, "fact_web_events_v2")
+    write_table(read("fact_web_events_v2").select(*silver.EVENT_COLUMNS), warehouse_dir, "fact_web_events")
+
     write_table(gold.gold_daily_metrics(read("fact_web_events"), read("fact_orders")), warehouse_dir, "gold_daily_metrics")
     write_table(gold.gold_daily_late_impact(read("fact_web_events_v2")), warehouse_dir, "gold_daily_late_impact")
     counts = [(name, read(name).count()) for name in SILVER + GOLD]
