@@ -54,3 +54,44 @@ def test_orders_fact_counts_items_that_arrive_in_other_files(spark):
     for group in [names[-1:], names[:1], names, names[1:2]]:
         incremental.append_orders_batch(spark, state, split.where(F.col("src_file").isin(group)), rates)
     assert bag(incremental.read_orders_fact(spark, state)) == bag(silver.fact_orders(feed, rates))
+
+
+class Stop(Exception):
+    """Stands for a job stopped between writing its table and recording its batch."""
+
+
+def test_restart_after_a_stop_before_the_batch_log(spark, monkeypatch):
+    from ledgerloom.sources import batches
+
+    feed = fx.feed(spark)
+    rates = fx.fx(spark)
+    late = (F.col("table") == "order_items") | (F.col("op_ts") >= F.lit("2024-01-03"))
+    split = feed.withColumn("src_file", F.when(late, F.lit("late")).otherwise(F.lit("early")))
+    record = batches.record
+    calls = {"n": 0}
+
+    def record_or_stop(spark_, log_dir, ids):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise Stop()
+        return record(spark_, log_dir, ids)
+
+    monkeypatch.setattr(batches, "record", record_or_stop)
+    cstate, ostate = tempfile.mkdtemp(prefix="ledgerloom-test-"), tempfile.mkdtemp(prefix="ledgerloom-test-")
+
+    incremental.merge_customer_batch(spark, cstate, split.where(F.col("src_file") == "early"), "early", buckets=2)
+    try:
+        incremental.merge_customer_batch(spark, cstate, split.where(F.col("src_file") == "late"), "late", buckets=2)
+    except Stop:
+        pass
+    incremental.merge_customer_batch(spark, cstate, split.where(F.col("src_file") == "late"), "late", buckets=2)
+    assert bag(incremental.read_scd2(spark, cstate, schemas.DIM_CUSTOMER)) == bag(silver.dim_customer(feed))
+
+    calls["n"] = 0
+    incremental.append_orders_batch(spark, ostate, split.where(F.col("src_file") == "early"), rates)
+    try:
+        incremental.append_orders_batch(spark, ostate, split.where(F.col("src_file") == "late"), rates)
+    except Stop:
+        pass
+    assert incremental.append_orders_batch(spark, ostate, split, rates) == ["late"]
+    assert bag(incremental.read_orders_fact(spark, ostate)) == bag(silver.fact_orders(feed, rates))
