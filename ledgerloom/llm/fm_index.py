@@ -44,10 +44,13 @@ class FmIndex:
             self.levels.append((shift, words, before, self.size - int(bits.sum())))
             transform = np.concatenate((transform[bits == 0], transform[bits == 1]))
         self.origin = self._follow(np.arange(self.symbols), np.zeros(self.symbols, np.int64))
-        self.smallest = [owner[order]]
-        while 2 ** len(self.smallest) <= self.size:
-            half, last = 2 ** (len(self.smallest) - 1), self.smallest[-1]
-            self.smallest.append(np.minimum(last[:-half], last[half:]))
+        # the smallest owner of every range of 1, 2, 4, ... suffixes
+        self.smallest = np.empty((self.size.bit_length(), self.size), owner.dtype)
+        self.smallest[0] = owner[order]
+        for level in range(1, len(self.smallest)):
+            half, last = 2 ** (level - 1), self.smallest[level - 1]
+            self.smallest[level] = last
+            np.minimum(last[:-half], last[half:], out=self.smallest[level, :-half])
 
     def _follow(self, symbol: np.ndarray, at: np.ndarray) -> np.ndarray:
         for shift, words, before, zeros in self.levels:
@@ -58,14 +61,11 @@ class FmIndex:
 
     def extend(self, symbol: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The suffix ranges after putting ``symbol`` before each pattern."""
+        ends = self._follow(np.concatenate((symbol, symbol)), np.concatenate((low, high)))
         base = self.first[symbol] - self.origin[symbol]
-        return base + self._follow(symbol, low), base + self._follow(symbol, high)
+        return base + ends[: len(symbol)], base + ends[len(symbol) :]
 
     def owners(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """The smallest owner in each non-empty suffix range."""
-        out = np.empty(len(low), self.smallest[0].dtype)
-        level = np.floor(np.log2(high - low)).astype(int)
-        for i in np.unique(level):
-            at = level == i
-            out[at] = np.minimum(self.smallest[i][low[at]], self.smallest[i][high[at] - 2**i])
-        return out
+        level = np.frexp((high - low).astype(float))[1] - 1
+        return np.minimum(self.smallest[level, low], self.smallest[level, high - (1 << level)])

@@ -27,7 +27,8 @@ from ledgerloom.llm.text import hash_strings, ngrams, owners, slices, split_word
 
 WINDOW = 50
 RUN = 24
-SHARD_SEGMENTS = 3000
+SHARD_SEGMENTS = 8000
+LONGEST = 100
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -48,6 +49,9 @@ def segments(texts: pa.Array, window: int, run: int) -> tuple[np.ndarray, ...]:
     begins = np.ones(len(at), bool)
     begins[1:] = (anchor[1:] != anchor[:-1]) | (at[1:] != at[:-1] + 1) | (text[at[1:]] != text[at[:-1]])
     begin = np.flatnonzero(begins)
+    # long segments, as of one word said over and over, are cut into equal ones
+    begins[(np.arange(len(at)) - np.repeat(begin, np.diff(np.append(begin, len(at))))) % LONGEST == 0] = True
+    begin = np.flatnonzero(begins)
     windows = np.diff(np.append(begin, len(at)))
     first, last = at[begin], at[begin] + windows + window - 1
     # a polynomial over the segment's words, independent of where it stands
@@ -59,38 +63,52 @@ def segments(texts: pa.Array, window: int, run: int) -> tuple[np.ndarray, ...]:
 
 def covered_windows(words: list[np.ndarray], first_doc: np.ndarray, window: int) -> list[np.ndarray]:
     """For each sequence of words which of its windows a sequence of a smaller
-    document holds; sequences are searched backwards, all at once."""
+    document holds. All sequences are searched backwards at once.
+
+    Of the windows still open, from ``left`` to ``right``, two patterns are
+    read in turn. Reading back from the end of the last window finds all
+    windows up to where the match breaks. Reading the first window back from
+    its end rules out all windows that hold what was read when it breaks.
+    """
     lengths = np.array([len(w) for w in words])
-    codes = pd.factorize(np.concatenate(words))[0] + 1
     starts = np.cumsum(lengths + 1) - lengths - 1
-    joined = np.zeros(lengths.sum() + len(words), np.int64)
     sequence = np.repeat(np.arange(len(words)), lengths + 1)
-    joined[np.arange(len(joined)) != (starts + lengths)[sequence]] = codes
-    index = FmIndex(joined, first_doc[sequence])
-    windows = lengths - window + 1
-    found = [np.zeros(n, bool) for n in windows]
-
-    # at first all windows of a sequence are tried as one pattern, then one window after the other
-    at, top = np.zeros(len(words), np.int64), windows - 1
-    active = np.arange(len(words))
-    place, low, high = top + window - 1, np.zeros(len(words), np.int64), np.full(len(words), index.size)
-    while len(active):
-        low[active], high[active] = index.extend(joined[starts[active] + place[active]], low[active], high[active])
-        held = high[active] > low[active]
-        some = active[held]
-        held[held] = index.owners(low[some], high[some]) < first_doc[some]
-        ended = ~held | (place[active] == at[active])
-        place[active] -= 1
-        for i, matched in zip(active[ended].tolist(), held[ended].tolist()):
-            if matched:
-                found[i][at[i] : top[i] + 1] = True
-                at[i] = top[i] + 1
-            elif top[i] == at[i]:  # no window that holds what was read so far can match
-                at[i] = place[i] + 2
-            top[i] = at[i]
-            place[i], low[i], high[i] = at[i] + window - 1, 0, index.size
-        active = active[at[active] < windows[active]]
-    return found
+    joined = np.zeros(len(sequence), np.int64)
+    joined[np.arange(len(joined)) != (starts + lengths)[sequence]] = pd.factorize(np.concatenate(words))[0] + 1
+    ids = np.unique(first_doc, return_inverse=True)[1].astype(np.int32)  # keep the order in less space
+    index = FmIndex(joined, ids[sequence])
+    left, right = np.zeros(len(words), np.int64), lengths - window
+    base = np.cumsum(right + 2) - right - 2
+    change = np.zeros(int((right + 2).sum()), np.int64)  # where runs of found windows begin and end
+
+    backward = True
+    while len(active := np.flatnonzero(left <= right)):
+        first = left[active]
+        place = (right[active] if backward else first) + window - 1
+        low, high, going = np.zeros(len(active), np.int64), np.full(len(active), index.size), np.arange(len(active))
+        while len(going):
+            of = active[going]
+            a, b = index.extend(joined[starts[of] + place[going]], low[going], high[going])
+            held = np.flatnonzero(b > a)
+            held = held[index.owners(a[held], b[held]) < ids[of[held]]]
+            going = going[held]
+            low[going], high[going] = a[held], b[held]
+            place[going] -= 1
+            going = going[place[going] >= first[going]]
+        # the match broke at ``place``, or one word before the first
+        if backward:
+            hit = place < right[active]
+            np.add.at(change, (base[active] + place + 1)[hit], 1)
+            np.add.at(change, (base[active] + right[active] + 1)[hit], -1)
+            right[active] = np.minimum(place, right[active] - 1)
+        else:
+            hit = place < first
+            np.add.at(change, (base[active] + first)[hit], 1)
+            np.add.at(change, (base[active] + first + 1)[hit], -1)
+            left[active] = np.where(hit, first + 1, place + 1)
+        backward = not backward
+    covered = np.cumsum(change) > 0
+    return [covered[b : b + n - window + 1] for b, n in zip(base.tolist(), lengths.tolist())]
 
 
 def repeated_passages(docs: DataFrame, window: int = WINDOW, run: int = RUN) -> DataFrame:

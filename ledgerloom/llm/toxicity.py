@@ -21,7 +21,7 @@ from ledgerloom.llm.text import owners, slices, split_words
 
 MAX_LABELLED = 20_000
 MAX_WORDS = 500
-MIN_TEXTS = 5
+MIN_TEXTS = 4
 EDGES = r"^[^\pL\pN]+|[^\pL\pN]+$"
 
 
