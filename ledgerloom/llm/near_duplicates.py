@@ -36,7 +36,7 @@ BAND_RATIO = 1.5
 GROUP_PARTS = 2
 GROUP_ERRORS = 1
 SLACK = 0.2
-SKETCH_BITS = 256
+SKETCH_BITS = 2048
 BLOCK_ROWS = 100
 GROUP_ROWS = 1000
 
@@ -253,8 +253,10 @@ def near_duplicates(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT) ->
     together = Window.partitionBy("signature")
     shared = sets.select("content", F.explode("signatures").alias("signature"))
     shared = shared.withColumn("least", F.min("content").over(together)).withColumn("most", F.max("content").over(together)).filter("least < most")
-    shared = staged(shared.select("signature", "content").distinct(), "shared-signatures")
-    sketched = in_blocks(shared, "signature", GROUP_ROWS).join(distinct, "content").select("task", "content", "n_shingles", "sketch")
+    # similar sets share many signatures: those that the same sets share count once
+    shared = shared.select("signature", "content").distinct().withColumn("sharers", F.bit_xor(F.xxhash64("content")).over(together))
+    shared = staged(shared.select("sharers", "content").distinct(), "shared-signatures")
+    sketched = in_blocks(shared, "sharers", GROUP_ROWS).join(distinct, "content").select("task", "content", "n_shingles", "sketch")
     close = sketched.repartition("task").sortWithinPartitions("task").mapInArrow(_close(percent), "a long, b long")
     families = components(close).toDF("content", "family")
 
