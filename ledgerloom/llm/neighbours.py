@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SHARD_ROWS = 2048
+SHARD_ROWS = 8192
 TABLES = 4
-PROJECTIONS = 8
+PROJECTIONS = 6
 CELL_WIDTH = 1.0
 VISITED = 0.25
 
