@@ -36,7 +36,9 @@ BAND_RATIO = 1.5
 GROUP_PARTS = 2
 GROUP_ERRORS = 1
 SLACK = 0.2
-SKETCH_BITS = 2048
+SKETCH_BITS = 512
+#: Sketches by set size: the largest set, and the bits.
+SKETCHES = ((700, 512), (3000, 2048), (1 << 62, 8192))
 BLOCK_ROWS = 100
 GROUP_ROWS = 1000
 
@@ -115,6 +117,19 @@ def signatures(owner: np.ndarray, value: np.ndarray, rows: int, percent: int) ->
     return np.concatenate([o for o, _ in found]), np.concatenate([s for _, s in found])
 
 
+def sketches(owner: np.ndarray, value: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """For each set the parity of its n-grams by hash: bits in which two sets
+    differ never outnumber their different n-grams. Larger sets get more bits,
+    which fold to the shorter forms."""
+    place, ends = mix(value ^ np.uint64(77)), np.cumsum(sizes)
+    out = []
+    for size, end in zip(sizes.tolist(), ends.tolist()):
+        bits = next(b for most, b in SKETCHES if size <= most)
+        counts = np.bincount((place[end - size : end] % np.uint64(bits)).astype(np.int64), minlength=bits)
+        out.append(np.packbits(counts % 2 == 1).tobytes())
+    return out
+
+
 def _described(n: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -124,9 +139,9 @@ def _described(n: int, percent: int):
             order = np.argsort(of, kind="stable")
             ends = np.searchsorted(of[order], np.arange(part.num_rows + 1)).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(signature[order].astype(np.int64)))
-            bits = np.bincount(owner * SKETCH_BITS + (mix(value ^ np.uint64(77)) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=part.num_rows * SKETCH_BITS)
-            sketch = np.packbits(bits.reshape(part.num_rows, SKETCH_BITS) % 2 == 1, axis=1)
-            columns = [part.column("doc_id"), pa.array(np.bincount(owner, minlength=part.num_rows)), pa.array(content), pa.array(map(bytes, sketch), pa.binary()), lists]
+            sizes = np.bincount(owner, minlength=part.num_rows)
+            sketch = sketches(owner, value, sizes)
+            columns = [part.column("doc_id"), pa.array(sizes), pa.array(content), pa.array(sketch, pa.binary()), lists]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "content", "sketch", "signatures"])
 
     return run
@@ -180,7 +195,8 @@ def _close(percent: int):
 
     def compare(rows: pa.Table) -> pa.RecordBatch:
         task, content, size = (rows[c].to_numpy() for c in ("task", "content", "n_shingles"))
-        sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(len(task), -1)
+        full = [np.frombuffer(b, np.uint64) for b in rows["sketch"].to_pylist()]
+        sketch = np.array([np.bitwise_xor.reduce(f.reshape(-1, SKETCH_BITS // 64), axis=0) for f in full])
         ends = np.append(np.flatnonzero(task[1:] != task[:-1]) + 1, len(task))
         left = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(len(task)) - 1
         root, active, step, found = np.arange(len(task)), np.flatnonzero(left > 0), 1, []
@@ -193,6 +209,11 @@ def _close(percent: int):
             differ = np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int64)
             near = differ * (100 + percent) <= (100 - percent) * (size[a] + size[b])
             for i, j in zip(a[near].tolist(), b[near].tolist()):
+                common = min(len(full[i]), len(full[j]))
+                if common > sketch.shape[1]:
+                    left_bits, right_bits = (np.bitwise_xor.reduce(f.reshape(-1, common), axis=0) for f in (full[i], full[j]))
+                    if int(np.bitwise_count(left_bits ^ right_bits).sum()) * (100 + percent) > (100 - percent) * int(size[i] + size[j]):
+                        continue
                 while root[i] != i:
                     i = root[i]
                 while root[j] != j:
@@ -263,7 +284,7 @@ def near_duplicates(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT) ->
     members = staged(distinct.select("content", "doc_id").join(families, "content"), "members")
     bins = max(1, members.count() // BLOCK_ROWS)
     tasks = F.when(F.col("large"), F.col("task")).otherwise(F.pmod(F.xxhash64("family"), F.lit(bins)))  # many small families share a task
-    compared = texts.join(in_blocks(members, "family", BLOCK_ROWS), "doc_id").select(tasks.alias("task"), "family", "content", "text")
+    compared = texts.join(members.select("doc_id"), "doc_id", "left_semi").join(in_blocks(members, "family", BLOCK_ROWS), "doc_id").select(tasks.alias("task"), "family", "content", "text")
     links = compared.groupBy("task").applyInArrow(_links(n, percent), "a long, b long")
 
     joined = components(links).toDF("content", "joined")
