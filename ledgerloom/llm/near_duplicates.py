@@ -36,9 +36,9 @@ BAND_RATIO = 1.5
 GROUP_PARTS = 2
 GROUP_ERRORS = 1
 SLACK = 0.2
-SKETCH_BITS = 512
-#: Sketches by set size: the largest set, and the bits.
-SKETCHES = ((700, 512), (3000, 2048), (1 << 62, 8192))
+#: A sketch has at least so many bits, and so many for each n-gram of its set.
+SKETCH_BITS = 128
+BITS_PER_NGRAM = 0.7
 BLOCK_ROWS = 100
 GROUP_ROWS = 1000
 
@@ -119,17 +119,46 @@ def signatures(owner: np.ndarray, value: np.ndarray, rows: int, percent: int) ->
 
 def sketches(owner: np.ndarray, value: np.ndarray, sizes: np.ndarray) -> list[bytes]:
     """For each set the parity of its n-grams by hash: bits in which two sets
-    differ never outnumber their different n-grams. Larger sets get more bits,
-    which fold to the shorter forms."""
+    differ never outnumber their different n-grams. The bits are a power of two
+    that grows with the set; long sketches fold to the shorter forms."""
     place, ends = mix(value ^ np.uint64(77)), np.cumsum(sizes)
     out = []
     for size, end in zip(sizes.tolist(), ends.tolist()):
-        bits = next(b for most, b in SKETCHES if size <= most)
+        bits = SKETCH_BITS
+        while bits < BITS_PER_NGRAM * size:
+            bits *= 2
         counts = np.bincount((place[end - size : end] % np.uint64(bits)).astype(np.int64), minlength=bits)
         out.append(np.packbits(counts % 2 == 1).tobytes())
     return out
 
 
+class Sketches:
+    """Compares sketches of several lengths, each pair at the shorter one's."""
+
+    def __init__(self, sketches: list[bytes]) -> None:
+        self.words = np.array([len(s) // 8 for s in sketches])
+        self.forms: dict[int, tuple[np.ndarray, np.ndarray]] = {}  # by length: each row's place, and the folded sketches
+        rows, folded = np.zeros(0, np.int64), np.zeros((0, 1), np.uint64)
+        for words in sorted(set(self.words.tolist()), reverse=True):
+            own = np.flatnonzero(self.words == words)
+            exact = np.frombuffer(b"".join(sketches[i] for i in own), np.uint64).reshape(-1, words)
+            if len(rows):
+                exact = np.concatenate((np.bitwise_xor.reduce(folded.reshape(len(rows), -1, words), axis=1), exact))
+            rows, folded = np.concatenate((rows, own)), exact
+            place = np.zeros(len(sketches), np.int64)
+            place[rows] = np.arange(len(rows))
+            self.forms[words] = place, folded
+
+    def differences(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The number of bits in which each pair of rows differs."""
+        shorter, out = np.minimum(self.words[a], self.words[b]), np.zeros(len(a), np.int64)
+        for words in np.unique(shorter).tolist():
+            at = np.flatnonzero(shorter == words)
+            place, folded = self.forms[words]
+            out[at] = np.bitwise_count(folded[place[a[at]]] ^ folded[place[b[at]]]).sum(axis=1, dtype=np.int64)
+        return out
+
+
 def _described(n: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -195,8 +224,7 @@ def _close(percent: int):
 
     def compare(rows: pa.Table) -> pa.RecordBatch:
         task, content, size = (rows[c].to_numpy() for c in ("task", "content", "n_shingles"))
-        full = [np.frombuffer(b, np.uint64) for b in rows["sketch"].to_pylist()]
-        sketch = np.array([np.bitwise_xor.reduce(f.reshape(-1, SKETCH_BITS // 64), axis=0) for f in full])
+        sketch = Sketches(rows["sketch"].to_pylist())
         ends = np.append(np.flatnonzero(task[1:] != task[:-1]) + 1, len(task))
         left = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(len(task)) - 1
         root, active, step, found = np.arange(len(task)), np.flatnonzero(left > 0), 1, []
@@ -206,14 +234,8 @@ def _close(percent: int):
             a, b = a[apart], b[apart]
             fits = 100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b])
             a, b = a[fits], b[fits]
-            differ = np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int64)
-            near = differ * (100 + percent) <= (100 - percent) * (size[a] + size[b])
+            near = sketch.differences(a, b) * (100 + percent) <= (100 - percent) * (size[a] + size[b])
             for i, j in zip(a[near].tolist(), b[near].tolist()):
-                common = min(len(full[i]), len(full[j]))
-                if common > sketch.shape[1]:
-                    left_bits, right_bits = (np.bitwise_xor.reduce(f.reshape(-1, common), axis=0) for f in (full[i], full[j]))
-                    if int(np.bitwise_count(left_bits ^ right_bits).sum()) * (100 + percent) > (100 - percent) * int(size[i] + size[j]):
-                        continue
                 while root[i] != i:
                     i = root[i]
                 while root[j] != j:
