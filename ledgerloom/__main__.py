@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import argparse
 
-from ledgerloom.plans import audits, customers, events, gold, params, quality, sales, silver, warehouse
+from ledgerloom.plans import audits, customers, events, gold, quality, sales, silver, warehouse
 from ledgerloom.session import build_session
 from ledgerloom.sources.raw import RawTables
 
@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     refresh = sub.add_parser("refresh", help="load new landed files, rebuild, check and report")
     for folder in ("feed", "catalog", "events", "fx", "warehouse"):
         refresh.add_argument(f"--{folder}", required=True)
-    refresh.add_argument("--as-of", default=params.DEFAULT_AS_OF)
+    refresh.add_argument("--as-of", help="instant that checks and reports look back from; by default the start of the current UTC day")
     query = sub.add_parser("query", help="run one model, report or check over the raw tables")
     query.add_argument("name")
     query.add_argument("--raw", required=True)

@@ -3,13 +3,15 @@
 ``build_warehouse`` replaces the five silver tables and then the two gold
 marts, each partitioned by its day column, reading the gold inputs back from
 the silver tables it has just written so the marts match what readers see.
-``daily_refresh`` appends newly landed files to bronze, rebuilds when
-anything arrived, then stores the quality checks and the three reports.
+``daily_refresh`` appends newly landed files to bronze, rebuilds when bronze
+holds anything the tables do not cover, then stores the quality checks and the
+three reports.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -22,7 +24,7 @@ from ledgerloom.functions import utc_day
 from ledgerloom.plans import events as event_reports
 from ledgerloom.plans import gold, params, quality, sales, silver
 from ledgerloom.session import prepare, run_dir
-from ledgerloom.sources import bronze, tables
+from ledgerloom.sources import batches, bronze, tables
 from ledgerloom.sources.raw import RawTables
 
 
@@ -125,6 +127,7 @@ def build_warehouse_from_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ daily run
 
 REPORTS = ("top_categories_gmv", "conversion_funnel", "late_events_impact")
+BRONZE = ("opdb_raw", "catalog_raw", "web_events_raw_v2", "fx_rates")
 
 
 @dataclass(frozen=True)
@@ -142,7 +145,7 @@ def bronze_dir(warehouse_dir: str, name: str) -> str:
 
 
 def load_bronze(spark: SparkSession, landing: Landing, warehouse_dir: str) -> list[str]:
-    """Appends every landed file not yet in bronze; returns the new file names."""
+    """Appends every new or changed landed file to bronze; returns their names."""
     new = bronze.load_feed(spark, landing.feed, bronze_dir(warehouse_dir, "opdb_raw"))
     new += bronze.load_catalog(spark, landing.catalog, bronze_dir(warehouse_dir, "catalog_raw"))
     new += bronze.load_events(spark, landing.web_events, bronze_dir(warehouse_dir, "web_events_raw_v2"), with_load_day=True)
@@ -165,25 +168,47 @@ def window_start_day(as_of: str, days: int) -> str:
     return start.date().isoformat()
 
 
-def _complete(spark: SparkSession, warehouse_dir: str) -> bool:
-    names = [*SILVER, *GOLD, "dq_checks", *REPORTS]
-    return all(tables.current_version(spark, table_dir(warehouse_dir, n)) for n in names)
+def _covered(spark: SparkSession, warehouse_dir: str) -> str:
+    """A checksum of the files loaded into bronze, as they were when loaded."""
+    logs = [sorted(batches.processed(spark, bronze.load_log(bronze_dir(warehouse_dir, n)))) for n in BRONZE]
+    return hashlib.sha256(repr(logs).encode()).hexdigest()
 
 
-def daily_refresh(spark: SparkSession, landing: Landing, warehouse_dir: str, as_of: str = params.DEFAULT_AS_OF) -> DataFrame:
+def _finished(spark: SparkSession, warehouse_dir: str) -> tuple[str | None, str | None]:
+    """The bronze files that the tables were built from, and the instant that
+    the checks and reports look back from; None for what is not finished."""
+    version = tables.current_version(spark, table_dir(warehouse_dir, "refresh_state"))
+    return tuple(spark.read.parquet(version).first()) if version else (None, None)
+
+
+def _finish(spark: SparkSession, warehouse_dir: str, covered: str, as_of: str | None) -> None:
+    state = spark.createDataFrame([(covered, as_of)], "covered string, as_of string")
+    tables.replace_table(state, table_dir(warehouse_dir, "refresh_state"), None)
+
+
+def today() -> str:
+    """The start of the current UTC day."""
+    return f"{dt.datetime.now(dt.timezone.utc).date()} 00:00:00"
+
+
+def daily_refresh(spark: SparkSession, landing: Landing, warehouse_dir: str, as_of: str | None = None) -> DataFrame:
     """The daily run; returns the five quality results.
 
-    Steps: append new landed files to bronze; when anything new arrived (or a
-    previous run stopped before finishing) rebuild silver then gold, store
-    the quality checks and the three reports. A run with nothing new changes
-    no table. Every step rewrites whole, deterministic results, so a rerun
-    after a stop reaches the same end state."""
+    Steps: append new and changed landed files to bronze; rebuild silver then
+    gold unless they were built from just these files; store the quality checks
+    and the three reports unless they are of these tables and of ``as_of`` (by
+    default the start of the current UTC day). What a run has finished is
+    recorded after each step, so a run with nothing new changes no table, and
+    one after a stop takes up what is missing."""
     prepare(spark)
-    new_files = load_bronze(spark, landing, warehouse_dir)
-    if new_files or not _complete(spark, warehouse_dir):
-        inputs = bronze_inputs(spark, warehouse_dir)
+    as_of = as_of or today()
+    load_bronze(spark, landing, warehouse_dir)
+    covered = _covered(spark, warehouse_dir)
+    inputs = bronze_inputs(spark, warehouse_dir)
+    if _finished(spark, warehouse_dir)[0] != covered:
         build_warehouse(spark, inputs, warehouse_dir)
-
+        _finish(spark, warehouse_dir, covered, None)
+    if _finished(spark, warehouse_dir)[1] != as_of:
         def read(name: str) -> DataFrame:
             return read_warehouse_table(spark, warehouse_dir, name)
 
@@ -199,6 +224,7 @@ def daily_refresh(spark: SparkSession, landing: Landing, warehouse_dir: str, as_
         }
         for name, df in reports.items():
             tables.replace_table(df, table_dir(warehouse_dir, name), None)
+        _finish(spark, warehouse_dir, covered, as_of)
     return spark.read.parquet(tables.current_version(spark, table_dir(warehouse_dir, "dq_checks"))).select(
         "test", F.col("failures").cast("long").alias("failures")
     )

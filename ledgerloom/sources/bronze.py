@@ -4,10 +4,11 @@ A bronze table is Parquet partitioned by the name of the file each row came
 from. Loading a file therefore writes exactly one partition, and loading it
 again replaces that partition with the same rows (dynamic partition
 overwrite), so a retried or restarted load can never append a file twice.
-The partitions present are the record of what has been loaded: a restart
-lists them and loads only the files that are missing. Spark stages each
-partition and moves it into place when the job commits, so a reader never
-sees half of a file.
+A log beside the table records each loaded file's name, size and time of
+change. A file that is not in the log as it is now is loaded: new files, files
+that changed since, and those of a load that stopped before it was recorded.
+Spark stages each partition and moves it into place when the job commits, so
+a reader never sees half of a file.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom import schemas
-from ledgerloom.sources import files
+from ledgerloom.sources import batches, files
 
 FILE_COLUMN = "_source_file"
 
@@ -45,6 +46,18 @@ def loaded_files(spark: SparkSession, table_dir: str, file_column: str = FILE_CO
     return names
 
 
+def load_log(table_dir: str) -> str:
+    """Folder of the log of files loaded into a bronze table."""
+    return f"{table_dir.rstrip('/')}_files"
+
+
+def file_state(spark: SparkSession, path: str) -> str:
+    """A file's name, size and time of change."""
+    p, fs = _fs(spark, path)
+    status = fs.getFileStatus(p)
+    return f"{p.getName()}|{status.getLen()}|{status.getModificationTime()}"
+
+
 def append_files(
     spark: SparkSession,
     paths: Sequence[str],
@@ -52,22 +65,26 @@ def append_files(
     table_dir: str,
     file_column: str = FILE_COLUMN,
 ) -> list[str]:
-    """Loads the files of ``paths`` not yet in the table; returns their names.
-
-    The first load creates the table, later ones add partitions. Nothing is
-    deduplicated inside a file."""
-    done = loaded_files(spark, table_dir, file_column)
-    todo = [p for p in paths if p.rsplit("/", 1)[-1] not in done]
+    """Loads the files of ``paths`` that are new or changed; returns their names.
+
+    The first load creates the table, later ones add partitions, and a changed
+    file's rows replace its earlier ones. A file without rows is recorded and
+    adds nothing; one that lost all its rows keeps those loaded before.
+    Nothing is deduplicated inside a file."""
+    done = batches.processed(spark, load_log(table_dir))
+    states = {p: file_state(spark, p) for p in paths}
+    todo = [p for p in paths if states[p] not in done]
     if not todo:
         return []
     rows = reader(spark, todo)
     (
-        rows.repartition(F.col(file_column))
+        rows.hint("rebalance", file_column)  # a large file is written by several tasks
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(file_column)
         .parquet(table_dir)
     )
+    batches.record(spark, load_log(table_dir), [states[p] for p in todo])
     return [p.rsplit("/", 1)[-1] for p in todo]
 
 
@@ -155,7 +172,7 @@ def load_feed_inferred(spark: SparkSession, landing: str | Sequence[str], table_
         return []
     rows = files.read_inferred_json(spark, todo, FEED_ORDER).withColumnRenamed("src_file", FILE_COLUMN)
     (
-        rows.repartition(F.col(FILE_COLUMN))
+        rows.hint("rebalance", FILE_COLUMN)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(FILE_COLUMN)

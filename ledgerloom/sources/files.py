@@ -19,6 +19,7 @@ from ledgerloom import schemas
 # quoted field is doubled), a header line, UTF-8, nothing trimmed.
 CSV_OPTIONS = {
     "header": "true",
+    "enforceSchema": "false",  # columns in another order fail instead of loading swapped
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
