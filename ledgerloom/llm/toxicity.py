@@ -105,7 +105,7 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
             words = pa.ListArray.from_arrays(pa.array(ends), vocabulary.take(pa.array(word)))
             yield pa.RecordBatch.from_arrays([words, part.column("toxic")], ["words", "toxic"])
 
-    joined = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("labelled")).dropna().select("text", "toxic")
+    joined = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled")).dropna().select("text", "toxic")
     texts = staged(joined.mapInArrow(run, "words array<string>, toxic int"), "labelled-words")
     words = telling_words(texts)
     place = {w: i for i, w in enumerate(words)}
