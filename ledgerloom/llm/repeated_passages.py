@@ -36,8 +36,10 @@ def segments(texts: pa.Array, window: int, run: int) -> tuple[np.ndarray, ...]:
     """Text index, anchor, first window, number of windows and a content hash
     of each segment."""
     codes, vocabulary, offsets = split_words(texts)
+    if len(codes) < window:
+        return tuple(np.zeros((5, 0), np.int64))
     words = hash_strings(vocabulary)[codes]
-    text, count = owners(offsets), max(0, len(codes) - window + 1)
+    text, count = owners(offsets), len(codes) - window + 1
     smallest, width = ngrams(words, run), 1
     reach = window - run + 1  # runs in a window
     while 2 * width <= reach:

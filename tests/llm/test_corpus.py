@@ -108,6 +108,12 @@ def test_repeated_passages_equal_brute_force(spark):
     assert found == expected
 
 
+def test_texts_around_a_window_have_all_their_windows():
+    for count in range(61):
+        text, _, first, windows, _ = repeated_passages.segments(pa.array([" ".join(f"w{i}" for i in range(count))]), 50, 24)
+        assert [f + i for f, n in zip(first, windows) for i in range(n)] == list(range(count - 49)) and not text.any(), count
+
+
 def test_neighbours_agree_with_brute_force(spark):
     random_ = np.random.default_rng(4)
     vectors = random_.normal(size=(1500, 16)).astype(np.float32).astype(float)
