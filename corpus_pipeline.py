@@ -4,6 +4,9 @@ Toxic documents go first, then all but one of each group of near-duplicates;
 personal data is masked, sources are mixed to target weights, and the rest is
 packed. Each stage's result is written to the cluster's shared folder and read
 back, so a lost executor never costs more than one stage.
+
+Ids may be null or repeated. The first stage therefore numbers the rows in
+``row_id``; later stages decide by it, until the mixture repeats rows.
 """
 
 from __future__ import annotations
@@ -16,19 +19,29 @@ from ledgerloom.llm.queries import read, with_form
 from ledgerloom.llm.staging import staged
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_id``. Unless an earlier stage wrote it, the rows are
+    written here, as numbers given anew could differ."""
+    return docs if "row_id" in docs.columns else staged(docs.withColumn("row_id", F.monotonically_increasing_id()), "numbered")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose expected severity is below 0.5."""
-    scored = toxicity.severity(docs, toxicity.train(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels")))
-    toxic = scored.filter("toxic").select(F.col("doc_id").alias("toxic_id")).distinct()
-    return docs.join(toxic, F.col("doc_id") == F.col("toxic_id"), "left_anti")
+    """Documents whose expected severity is below 0.5, numbered in ``row_id``."""
+    model = toxicity.train(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"))
+    return toxicity.without_toxic(docs, model).withColumn("row_id", F.monotonically_increasing_id())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group whose sets of five-word
-    runs agree in 80 %; documents without words stay."""
-    groups = near_duplicates.near_duplicates(docs)
-    copies = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("copy_id")).distinct()
-    return docs.join(copies, F.col("doc_id") == F.col("copy_id"), "left_anti")
+    runs agree in 80 %, one without an id only if all are; documents without
+    words stay."""
+    rows = numbered(docs)
+    groups = near_duplicates.near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"))
+    linked = staged(groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("row_id"), "component_id"), "linked")
+    members = linked.union(linked.select(F.col("component_id").alias("row_id"), "component_id").distinct())
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_id")).alias("smallest")
+    kept = members.join(rows.select("row_id", "doc_id"), "row_id").groupBy("component_id").agg(smallest).select("smallest.row_id")
+    return rows.join(members.join(kept, "row_id", "left_anti"), "row_id", "left_anti").select(rows.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,9 +52,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents worth 80 % of all tokens, balanced over long and short texts,
     languages and sources; small sources repeat up to four times."""
-    taken = mixing.mix(with_form(docs), ("form", "lang", "source"), 0.8).select(F.col("doc_id").alias("taken_id"), "copies")
-    repeated = docs.join(taken, F.col("doc_id") == F.col("taken_id")).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return repeated.select(*docs.columns)
+    rows = numbered(docs)
+    taken = mixing.mix(with_form(rows), ("form", "lang", "source"), 0.8, carried=["row_id"]).select("row_id", "copies")
+    repeated = rows.join(taken, "row_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return repeated.select([c for c in docs.columns if c != "row_id"])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

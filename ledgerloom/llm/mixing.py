@@ -51,6 +51,7 @@ def share_budget(leaves: DataFrame, levels: Sequence[str], budget: float, epochs
 
 def mix(
     docs: DataFrame, levels: Sequence[str], budget_share: float, weight: Column | None = None, epochs: int = 4, seed: int = 7,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """doc_id, ``levels``, ``tokens`` and ``copies`` (at least 1) of each
     document that the mixture takes.
@@ -60,10 +61,11 @@ def mix(
     weight give nothing), ``epochs`` how often a document may be repeated at
     most. Null is a level of its own; a text without words takes part with no
     tokens and comes along with the documents around it. Repeated rows are
-    taken each. An empty table gives an empty result.
+    taken each; the result also has the columns ``carried``, which can tell
+    them apart. An empty table gives an empty result.
     """
     key = F.xxhash64(F.lit(seed), "doc_id", "tokens")
-    rows = docs.select("doc_id", *levels, word_count(F.col("text")).alias("tokens")).withColumn("_order", key)
+    rows = docs.select("doc_id", *levels, *carried, word_count(F.col("text")).alias("tokens")).withColumn("_order", key)
     # the seeded order in two steps, so that no task sorts a whole leaf: a range of hashes, then the hash
     rows = rows.withColumn("_part", F.shiftright("_order", 64 - BUCKETS.bit_length() + 1))
     rows = staged(rows, "mixing")
@@ -83,8 +85,8 @@ def mix(
     )
     placed = rows.join(begins, [*same, F.col("_part") == F.col("_p")])
     cut = (F.col("_begin") < F.col("_prefix")) & (F.col("_end") > F.col("_prefix"))
-    within = Window.partitionBy(*levels, "_part").orderBy("_order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*levels, "_part").orderBy("_order", "doc_id", *carried).rowsBetween(Window.unboundedPreceding, -1)
     split = placed.filter(cut).withColumn("_at", F.col("_begin") + F.coalesce(F.sum("tokens").over(within), F.lit(0)))
     whole = placed.filter(~cut).withColumn("_at", F.col("_begin"))
     copies = F.col("_full") + (F.col("_at") < F.col("_prefix")).cast("long")
-    return whole.unionByName(split).withColumn("copies", copies).filter("copies > 0").select("doc_id", *levels, "tokens", "copies")
+    return whole.unionByName(split).withColumn("copies", copies).filter("copies > 0").select("doc_id", *levels, "tokens", "copies", *carried)

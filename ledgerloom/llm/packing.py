@@ -17,7 +17,6 @@ from collections.abc import Iterator
 from itertools import count, repeat
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -198,13 +197,14 @@ def pack(
     tokens = pieces.agg(F.sum("length")).first()[0] or 0
     shards = max(1, round(tokens / shard_tokens))
 
-    def fill(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "start"], kind="stable")
+    def fill(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("doc_id", "ascending"), ("start", "ascending")])
         sequence, offset = best_fit_decreasing(rows["length"].to_numpy(), window)
-        return rows.assign(sequence_id=rows["shard"] * (1 << 32) + sequence, offset=offset).drop(columns="shard")
+        placed = rows.append_column("sequence_id", pa.array(rows["shard"].to_numpy() * (1 << 32) + sequence))
+        return placed.append_column("offset", pa.array(offset)).drop_columns("shard")
 
     dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "start"), F.lit(shards)))
-    return dealt.groupBy("shard").applyInPandas(fill, f"{schema}, sequence_id long, offset long")
+    return dealt.groupBy("shard").applyInArrow(fill, f"{schema}, sequence_id long, offset long")
 
 
 def training_sequences(packed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:

@@ -22,6 +22,7 @@ from ledgerloom.llm.text import owners, slices, split_words
 MAX_LABELLED = 20_000
 MAX_WORDS = 500
 MIN_TEXTS = 4
+TOXIC = 0.5
 EDGES = r"^[^\pL\pN]+|[^\pL\pN]+$"
 
 
@@ -114,19 +115,31 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
     return fit([[place[w] for w in r.words] for r in rows], np.array([r.toxic for r in rows], bool), words)
 
 
+def text_severity(texts: pa.Array, model: SeverityModel) -> np.ndarray:
+    """The expected grade of each text."""
+    text, word, vocabulary = text_words(texts)
+    place = pc.fill_null(pc.index_in(vocabulary, pa.array(model.words, pa.string())), len(model.words)).to_numpy()
+    return model.severity(np.bincount(text, np.append(model.weights, 0).astype(float)[place[word]], len(texts)))
+
+
 def severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """doc_id, the expected ``severity`` from 0 to 2 and ``toxic``: whether it
     is at least 0.5. Null and empty texts score as texts without any telling
     word; repeated rows each give a row, other columns are ignored."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        telling = pa.array(model.words, pa.string())
-        weights = np.append(model.weights, 0).astype(float)
         for part in slices(batches):
-            text, word, vocabulary = text_words(part.column("text"))
-            place = pc.fill_null(pc.index_in(vocabulary, telling), len(model.words)).to_numpy()
-            score = np.bincount(text, weights[place[word]], part.num_rows)
-            expected = model.severity(score)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(expected), pa.array(expected >= 0.5)], ["doc_id", "severity", "toxic"])
+            expected = text_severity(part.column("text"), model)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(expected), pa.array(expected >= TOXIC)], ["doc_id", "severity", "toxic"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, severity double, toxic boolean")
+
+
+def without_toxic(docs: DataFrame, model: SeverityModel) -> DataFrame:
+    """The rows of ``docs``, with all columns, whose own text is not toxic."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            yield part.filter(pa.array(text_severity(part.column("text"), model) < TOXIC))
+
+    return docs.mapInArrow(run, docs.schema)
