@@ -3,8 +3,9 @@
 The vectors are dealt to shards, each with hash tables of its own: a table cuts
 random projections into cells. A query visits the cells of each table in the
 order of their estimated chance to hold a neighbour, its own and perturbed ones
-alike, until it has seen a set share of the shard. The candidates of all tables
-are merged and ranked by their exact inner product.
+alike, until it has seen a set share of the shard, and enough rows for a full
+answer. The candidates of all tables are merged and ranked by their exact inner
+product.
 """
 
 from __future__ import annotations
@@ -35,8 +36,9 @@ def _matrix(table: pa.Table, name: str = "vector") -> np.ndarray:
     return table[name].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
 
 
-def candidates(base: np.ndarray, queries: np.ndarray, tables: int, projections: int, width: float, visited: float, seed: int) -> np.ndarray:
-    """For each query which rows of ``base`` it meets; both hold unit vectors."""
+def candidates(base: np.ndarray, queries: np.ndarray, tables: int, projections: int, width: float, visited: float, least: int, seed: int) -> np.ndarray:
+    """For each query which rows of ``base`` it meets, at least ``least`` if there
+    are so many; both hold unit vectors."""
     random = np.random.default_rng(seed)
     met = np.zeros((len(queries), len(base)), bool)
     for _ in range(tables):
@@ -51,7 +53,7 @@ def candidates(base: np.ndarray, queries: np.ndarray, tables: int, projections:
         order = np.argsort(-chance, axis=1)
         before = np.cumsum(size[order], axis=1) - size[order]
         seen = np.zeros_like(chance, bool)
-        np.put_along_axis(seen, order, before < visited * len(base), axis=1)
+        np.put_along_axis(seen, order, before < max(visited * len(base), least), axis=1)
         met |= seen[:, cell.ravel()]
     return met
 
@@ -84,11 +86,12 @@ def nearest(
             # one more component makes all base vectors equally long, so that near means a large inner product
             scaled = vectors / longest
             level = np.column_stack((scaled, np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1)))))
+            least = k + int(np.unique(ids, return_counts=True)[1].max())  # a query's own rows do not count
             for begin in range(0, wanted.num_rows, 512):
                 part = wanted.slice(begin, 512)
                 asking = _matrix(part)
                 unit = np.column_stack((asking / np.linalg.norm(asking, axis=1, keepdims=True), np.zeros(len(asking))))
-                met = candidates(level, unit, tables, projections, width, visited, seed)
+                met = candidates(level, unit, tables, projections, width, visited, least, seed)
                 for query_id, vector, row in zip(part["id"].to_pylist(), asking, met):
                     near = np.flatnonzero(row & (ids != query_id))
                     score = np.einsum("ij,j->i", vectors[near], vector)  # equal rows get equal scores, unlike with @

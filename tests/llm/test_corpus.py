@@ -132,6 +132,14 @@ def test_neighbours_agree_with_brute_force(spark):
     assert set(found) == set(range(0, 1500, 20)) and hits >= 0.9 * 750
 
 
+def test_small_tables_give_all_their_neighbours(spark):
+    vectors = np.random.default_rng(5).normal(size=(24, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    for rows, found in ((24, 20), (15, 14), (2, 1)):
+        few = table.filter(F.col("vec_id") < rows)
+        assert [r["count"] for r in neighbours.nearest(few, few).groupBy("query_id").count().collect()] == [found] * rows
+
+
 def test_archives_round_trip(spark):
     pages = [(i, f"http://h/{i}", f"<p>é{i % 7}</p>" * 50) for i in range(60)] + [(100, None, None), (101, "x", "")]
     path = f"{run_dir(spark, 'archive-test')}/records"
