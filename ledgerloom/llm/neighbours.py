@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SHARD_ROWS = 8192
+QUERY_ROWS = 65_536
 TABLES = 4
 PROJECTIONS = 6
 CELL_WIDTH = 1.0
@@ -61,13 +62,15 @@ def candidates(base: np.ndarray, queries: np.ndarray, tables: int, projections:
 def nearest(
     base: DataFrame, queries: DataFrame, k: int = 20, id_column: str = "vec_id", vector_column: str = "embedding", shard_rows: int = SHARD_ROWS,
     tables: int = TABLES, projections: int = PROJECTIONS, width: float = CELL_WIDTH, visited: float = VISITED, seed: int = 7,
+    query_rows: int = QUERY_ROWS,
 ) -> DataFrame:
     """query_id, rank from 1, id and score of each query's ``k`` nearest rows.
 
     Nearness is the inner product of the vectors as given, in double precision;
     ties go to the smaller id. A row is no neighbour of itself (same id). Null,
     zero, non-finite and odd-sized vectors take no part on either side; an
-    empty side gives an empty result.
+    empty side gives an empty result. A task compares one shard with a block of
+    about ``query_rows`` queries.
     """
     rows = usable(base, id_column, vector_column)
     # of equal vectors only the smallest ids can be among a query's nearest
@@ -76,8 +79,12 @@ def nearest(
     size = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
     count, longest = rows.agg(F.count("*"), F.max(size)).first()
     shards = max(1, -(-count // shard_rows))
-    dealt = rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
-    asked = usable(queries, id_column, vector_column).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    asked = usable(queries, id_column, vector_column)
+    blocks = max(1, -(-asked.count() // query_rows))
+    dealt_to = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+    each_of = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    dealt = rows.withColumn("shard", dealt_to(shards)).withColumn("block", each_of(blocks))
+    asked = asked.withColumn("block", dealt_to(blocks)).withColumn("shard", each_of(shards))
 
     def search(shard: pa.Table, wanted: pa.Table) -> pa.Table:
         found = []
@@ -103,6 +110,6 @@ def nearest(
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         return pa.table(columns, ["query_id", id_column, "score"])
 
-    found = dealt.groupBy("shard").cogroup(asked.groupBy("shard")).applyInArrow(search, f"query_id long, {id_column} long, score double")
+    found = dealt.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")).applyInArrow(search, f"query_id long, {id_column} long, score double")
     ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), id_column)))
     return ranked.filter(F.col("rank") <= k).select("query_id", "rank", id_column, "score")

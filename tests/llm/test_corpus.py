@@ -140,6 +140,13 @@ def test_small_tables_give_all_their_neighbours(spark):
         assert [r["count"] for r in neighbours.nearest(few, few).groupBy("query_id").count().collect()] == [found] * rows
 
 
+def test_blocks_of_queries_give_the_same_neighbours(spark):
+    vectors = np.random.default_rng(6).normal(size=(300, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    whole, blocks = (neighbours.nearest(table, table, 5, shard_rows=100, query_rows=n) for n in (300, 40))
+    assert sorted(whole.collect()) == sorted(blocks.collect()) and whole.count() == 1500
+
+
 def test_archives_round_trip(spark):
     pages = [(i, f"http://h/{i}", f"<p>é{i % 7}</p>" * 50) for i in range(60)] + [(100, None, None), (101, "x", "")]
     path = f"{run_dir(spark, 'archive-test')}/records"
