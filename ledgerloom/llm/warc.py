@@ -97,22 +97,25 @@ def _parse(data: bytes) -> dict:
 def records(chunks: Iterator[tuple[object, bytes]], header: bytes = HEADER) -> Iterator[dict]:
     """Parses records from what lies between gzip headers; ``chunks`` gives
     the byte range each chunk comes from, and the chunk. A member that its own
-    data seems to end, by holding a header's bytes, goes on with the next chunk."""
+    data seems to end, by holding a header's bytes, goes on with the next chunk.
+    Members with other headers are read from what follows the one before."""
     member, done, where = None, [], None
     for place, chunk in chunks:
         if member and place != where:
             raise ValueError("a record is cut off at the end of a byte range")
         where = place
-        if not member:
-            member, done = zlib.decompressobj(GZIP), []
-            if not chunk:  # before the first header of a file
-                member = None
-                continue
-        done.append(member.decompress(header + chunk))
-        if member.eof:
-            data, member = b"".join(done), None
-            if data.startswith(b"WARC/"):
-                yield _parse(data)
+        if not member and not chunk:  # before the first header of a file
+            continue
+        rest = header + chunk
+        while rest:
+            if not member:
+                member, done = zlib.decompressobj(GZIP), []
+            done.append(member.decompress(rest))
+            rest = member.unused_data.lstrip(b"\0")  # members may be padded
+            if member.eof:
+                data, member = b"".join(done), None
+                if data.startswith(b"WARC/"):
+                    yield _parse(data)
     if member:
         raise ValueError("a record is cut off at the end of an archive")
 
@@ -121,7 +124,10 @@ def read_archives(spark: SparkSession, path: str, header: bytes = HEADER) -> Dat
     """A row per record. ``payload_digest`` is bare base32 SHA-1; it and
     ``payload_bytes`` tell of the whole payload for revisits too, whose own
     ``payload`` is empty. A payload that does not match its digest, or a record
-    that breaks off, fails the read."""
+    that breaks off, fails the read.
+
+    Each file must begin with ``header``, else the read fails; later members
+    may have any gzip header, but files are split only at ``header``."""
     lines = spark.read.option("encoding", "ISO-8859-1").option("lineSep", header.decode("latin-1")).text(path)
     ranges = lines.select(F.col("value").cast("binary").alias("value"), "_metadata.file_path", "_metadata.file_block_start")
 

@@ -177,3 +177,12 @@ def test_bytes_that_look_like_a_header_stay_in_their_record():
     assert gzip.decompress(member).startswith(b"WARC/1.1")
     chunks = [("range", c) for c in (member * 2).split(warc.HEADER[:3])]
     assert [r["payload"] for r in warc.records(iter(chunks), warc.HEADER[:3])] == [payload, payload]
+
+
+def test_members_with_other_headers_are_read_too():
+    digest = lambda payload: base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    made_up = [b"<p>one</p>", b"<p>two</p>", b"<p>three</p>", b"<p>four</p>"]
+    records = [warc._record(i, "u", p, digest(p), None, "2024-01-01T00:00:00Z") for i, p in enumerate(made_up)]
+    archive = warc._member(records[0]) + gzip.compress(records[1], mtime=99) + gzip.compress(records[2], mtime=7) + warc._member(records[3])
+    chunks = [("range", c) for c in archive.split(warc.HEADER)]
+    assert [r["payload"] for r in warc.records(iter(chunks))] == made_up
