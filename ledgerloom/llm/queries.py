@@ -12,7 +12,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import mixing, near_duplicates, neighbours, packing, personal_data, quality_model, quality_rules, repeated_passages, toxicity, warc
+from ledgerloom.llm import (
+    centroids, mixing, near_duplicates, neighbours, packing, personal_data, phrases, quality_model, quality_rules, repeated_passages, token_files, toxicity, warc,
+)
 from ledgerloom.session import run_dir
 
 BASE_SPANS = ("email", "ip", "card", "phone")
@@ -101,3 +103,21 @@ def documents_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = quality_model.train(docs, labels.filter(~quality_model.held_out(F.col("doc_id"))))
     scored = quality_model.quality(docs, model)
     return scored.select("doc_id", quality_model.held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def documents_in_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document lies in binary files of token ids, and a checksum of
+    its ids, read back from the files."""
+    path = run_dir(spark, "token-files")
+    token_files.write_token_files(read(spark, folder, "documents"), path)
+    return token_files.read_token_files(spark, path, keep_ids=False)
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words of each language."""
+    return phrases.collocations(read(spark, folder, "documents"))
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each embedding among 40, after five rounds."""
+    return centroids.cluster(read(spark, folder, "embeddings"))
