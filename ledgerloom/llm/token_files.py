@@ -14,10 +14,11 @@ files lie on any file system it knows and large ones are read in splits.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
-from itertools import count
+from itertools import chain, count
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +43,10 @@ DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("ids", "<i8")])
 #: White space besides space, tab and line breaks, which a tokenizer may join with neighbouring spaces.
 RARE_SPACE = r"[\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
+#: Byte-level files write each byte as a letter: printable ones as they are, the others as the letters from U+0100 on.
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_LETTERS = {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
+
 
 # ------------------------------------------------------------------ blocks
 
@@ -127,13 +132,17 @@ def read_segment(data: bytes) -> Segment:
 
 class ChunkTokenizer:
     """Token ids of whole texts by a byte-level BPE file, computed once per
-    distinct chunk: white space and the word after it. No token of such files
-    reaches from a word into the white space behind it."""
+    distinct chunk. Texts are cut before white space and behind plain letters,
+    where no token of such files goes on. Plain words, most of all chunks, go
+    straight to the file's model."""
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = "|".join([RARE_SPACE, *special])  # texts that cannot be cut
         self.forget()
 
     def forget(self) -> None:
@@ -141,22 +150,26 @@ class ChunkTokenizer:
         self.ids, self.ends = array("i"), array("q", [0])
 
     def learn(self, chunks: list[str]) -> None:
-        found = self.tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(found.word_ids, np.int64), minlength=len(chunks))
-        self.known.update(zip(chunks, count(len(self.known))))
+        plain = [c for c in chunks if c.removeprefix(" ").isalpha() and max(c) < "\u0250"]
+        other = sorted(set(chunks).difference(plain))
+        own = [[token.id for token in self.model.tokenize(c.encode().decode("latin-1").translate(BYTE_LETTERS))] for c in plain]
+        rest = self.tokenizer.encode(other, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.append([len(ids) for ids in own], np.bincount(np.array(rest.word_ids, np.int64), minlength=len(other))).astype(np.int64)
+        self.known.update(zip(plain + other, count(len(self.known))))
         self.ends.frombytes((self.ends[-1] + np.cumsum(lengths)).tobytes())
-        self.ids.frombytes(np.array(found.ids, np.int32).tobytes())
+        self.ids.extend(chain(chain.from_iterable(own), rest.ids))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; a null text has none."""
         texts = pc.fill_null(texts, "")
-        rare = pc.match_substring_regex(texts, RARE_SPACE).to_numpy(zero_copy_only=False)
+        rare = pc.match_substring_regex(texts, self.whole).to_numpy(zero_copy_only=False)
         common = pa.concat_arrays([texts.filter(pa.array(~rare))])
         offsets = np.frombuffer(common.buffers()[1], np.int32)[common.offset : common.offset + len(common) + 1]
         data = np.frombuffer(common.buffers()[2] or b"", np.uint8)[: offsets[-1]]
         space = (data == 32) | ((data >= 9) & (data <= 13))
+        letter = ((data | 32) >= 97) & ((data | 32) <= 122)
         begins = np.zeros(len(data) + 1, bool)
-        begins[1:-1] = space[1:] & ~space[:-1]
+        begins[1:-1] = (space[1:] & ~space[:-1]) | (letter[:-1] & ~letter[1:] & (data[1:] < 128))
         begins[offsets] = True
         begins[: offsets[0]] = False
         cuts = np.flatnonzero(begins).astype(np.int32)
