@@ -13,11 +13,11 @@ from __future__ import annotations
 
 import argparse
 
-from ledgerloom.plans import audits, customers, events, gold, quality, sales, silver, warehouse
+from ledgerloom.plans import attribution, audits, baskets, customers, events, forecast, models, quality, sales, sessions, settling, warehouse
 from ledgerloom.session import build_session
 from ledgerloom.sources.raw import RawTables
 
-MODULES = (silver, gold, sales, events, customers, audits, quality)
+MODULES = (models, sales, events, customers, audits, quality, sessions, attribution, settling, baskets, forecast)
 
 
 def query_names() -> list[str]:

@@ -174,14 +174,14 @@ def gmv_by_country_daily_from_raw(spark: SparkSession, raw_dir: str) -> DataFram
 
 def customers_as_of_from_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Customer snapshot at the default instant."""
-    return customers_as_of(silver.dim_customer_from_raw(spark, raw_dir))
+    return customers_as_of(silver.dim_customer(RawTables(prepare(spark), raw_dir).feed()))
 
 
 def products_as_of_from_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Product snapshot on the default day."""
-    return products_as_of(silver.dim_product_from_raw(spark, raw_dir))
+    return products_as_of(silver.dim_product(RawTables(prepare(spark), raw_dir).catalog()))
 
 
 def category_changes_from_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Category changes over the product history."""
-    return category_changes(silver.dim_product_from_raw(spark, raw_dir))
+    return category_changes(silver.dim_product(RawTables(prepare(spark), raw_dir).catalog()))

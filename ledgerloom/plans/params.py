@@ -8,6 +8,7 @@ built and checked against (its last order day ends 2024-04-29).
 DEFAULT_AS_OF = "2024-04-30 00:00:00"
 DEFAULT_CUSTOMER_AT = "2024-04-15 12:00:00"
 DEFAULT_PRODUCT_DAY = "2024-04-15"
+DEFAULT_FORECAST_DAY = "2024-04-23"
 FUNNEL_DAYS = 14
 TOP_DAYS = 7
 TOP_K = 5

@@ -1,12 +1,11 @@
 """Silver models: staging splits, history dimensions and deduplicated facts.
 
-Each model is a function of DataFrames. The ``*_from_raw`` functions read the
-raw tables of a folder and return the model, for ad-hoc runs and checks.
+Each model is a function of DataFrames.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import OPEN_END_DATE, OPEN_END_TIMESTAMP, instant, money, utc_day
@@ -16,8 +15,6 @@ from ledgerloom.operators.feed import customer_rows, item_rows, order_rows
 from ledgerloom.operators.joins import attach_child_count, daily_rates, join_daily_rate
 from ledgerloom.operators.lateness import with_lateness
 from ledgerloom.operators.scd2 import scd2
-from ledgerloom.session import prepare
-from ledgerloom.sources.raw import RawTables
 
 EVENT_COLUMNS = ["event_id", "ts", "customer_id", "event", "sku", "device"]
 
@@ -154,47 +151,3 @@ def fact_web_events_v2(raw: DataFrame) -> DataFrame:
     """As :func:`fact_web_events`, plus the end of the kept row's arrival day
     (``load_ts``) and the whole hours of delay (``delay_h``)."""
     return with_lateness(kept_events(raw)).select(*EVENT_COLUMNS, "load_ts", "delay_h")
-
-
-# ------------------------------------------------------- runs over raw tables
-
-
-def stage_feed_customers_from_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Customer staging split of the raw feed."""
-    return stage_customers(RawTables(prepare(spark), raw_dir).feed())
-
-
-def stage_feed_orders_from_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Order staging split of the raw feed."""
-    return stage_orders(RawTables(prepare(spark), raw_dir).feed())
-
-
-def stage_feed_items_from_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Order-item staging split of the raw feed."""
-    return stage_items(RawTables(prepare(spark), raw_dir).feed())
-
-
-def dim_customer_from_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Customer dimension from the raw feed."""
-    return dim_customer(RawTables(prepare(spark), raw_dir).feed())
-
-
-def dim_product_from_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Product dimension from the raw catalog snapshots."""
-    return dim_product(RawTables(prepare(spark), raw_dir).catalog())
-
-
-def fact_orders_from_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Orders fact from the raw feed and rates."""
-    raw = RawTables(prepare(spark), raw_dir)
-    return fact_orders(raw.feed(), raw.fx_rates())
-
-
-def fact_web_events_from_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Web-events fact from the raw click-stream."""
-    return fact_web_events(RawTables(prepare(spark), raw_dir).web_events())
-
-
-def fact_web_events_v2_from_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Late-arrival events fact from the raw click-stream."""
-    return fact_web_events_v2(RawTables(prepare(spark), raw_dir).web_events())

@@ -30,13 +30,13 @@ from ledgerloom.sources.raw import RawTables
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A warehouse table: its columns and the day column it is partitioned by.
-    ``day`` computes an added partition column; None means ``day_column`` is
-    one of the table's own columns."""
+    """A stored table: its columns and the day column it is partitioned by, if
+    any. ``day`` computes an added partition column; None means ``day_column``
+    is one of the table's own columns."""
 
     name: str
     schema: T.StructType
-    day_column: str
+    day_column: str | None
     day: Callable[[], Column] | None = None
 
     @property
@@ -69,11 +69,20 @@ def table_dir(warehouse_dir: str, name: str) -> str:
 
 def write_table(df: DataFrame, warehouse_dir: str, name: str) -> str:
     """Replaces a warehouse table with ``df`` (in the table's column order)."""
-    spec = SPECS[name]
+    return _write(df, warehouse_dir, SPECS[name])
+
+
+def stored(df: DataFrame, warehouse_dir: str, spec: TableSpec) -> DataFrame:
+    """``df`` as read back after replacing the table ``spec`` with it."""
+    _write(df, warehouse_dir, spec)
+    return tables.read_table(df.sparkSession, table_dir(warehouse_dir, spec.name), spec.stored_schema, spec.columns)
+
+
+def _write(df: DataFrame, warehouse_dir: str, spec: TableSpec) -> str:
     out = df.select(*spec.columns)
     if spec.day is not None:
         out = out.withColumn(spec.day_column, spec.day())
-    return tables.replace_table(out, table_dir(warehouse_dir, name), spec.day_column)
+    return tables.replace_table(out, table_dir(warehouse_dir, spec.name), spec.day_column)
 
 
 def read_warehouse_table(spark: SparkSession, warehouse_dir: str, name: str, since_day: str | None = None) -> DataFrame:

@@ -62,3 +62,7 @@ DAILY_FUNNEL = _struct(
     ("date", DATE), ("page_views", L), ("add_to_cart", L), ("checkout_start", L), ("purchase", L),
     ("other_events", L), ("add_to_cart_rate", D), ("conversion_rate", D),
 )
+SESSIONS = _struct(
+    ("customer_id", S), ("session_start", TS), ("session_end", TS), ("events", L), ("page_views", L), ("add_to_cart", L),
+    ("checkout_start", L), ("purchases", L),
+)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from ledgerloom.plans import audits, customers, events, gold, quality, sales, silver, warehouse
+from ledgerloom.plans import attribution, audits, baskets, customers, events, forecast, models, quality, sales, sessions, settling, warehouse
 
-MODULES = (silver, gold, sales, events, customers, audits, quality, warehouse)
+MODULES = (models, sales, events, customers, audits, quality, warehouse, sessions, attribution, settling, baskets, forecast)
 
 
 def run_function(name: str):
