@@ -6,9 +6,9 @@ only some partitions, and both recompute those partitions whole from their
 current content plus the batch. The recomputation is deterministic and
 idempotent (applying a batch twice gives the same rows), so a stop at any
 point followed by a rerun of the same batch reaches the same state. Results
-are staged in the run's own folder and then written with a dynamic partition
-overwrite, which replaces exactly the partitions that have rows. Processed
-batch ids are recorded, so a batch seen again is skipped.
+are written whole before they replace exactly the partitions that have rows, and
+a replacement that stopped half-way is finished before the table is read again.
+Processed batch ids are recorded, so a batch seen again is skipped.
 
 Dimensions are partitioned by a hash bucket of their key: a merge reads and
 rewrites only the buckets of the keys it carries and rebuilds the versions
@@ -49,16 +49,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    (
-        df.repartition(*[F.col(c) for c in partition_cols])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
-
-
 def _bucket_of(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
@@ -84,6 +74,7 @@ def merge_scd2(
     if batch_id in batches.processed(spark, log):
         return False
     table = f"{state_dir}/table"
+    staging.finish(spark, table, [BUCKET])
     cols = [key, valid_from, *payload]
     incoming = versions.select(*cols).withColumn(BUCKET, _bucket_of(key, buckets))
     touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
@@ -97,9 +88,7 @@ def merge_scd2(
         merged = keep_first(candidates.drop(BUCKET), [key, valid_from], list(payload))
         rebuilt = scd2(merged, key, valid_from, close, open_end, time_bucket).select(*schema.fieldNames())
         rebuilt = rebuilt.withColumn(BUCKET, _bucket_of(key, buckets))
-        staged, folder = staging.stage(spark, state_dir, rebuilt, "merge")
-        _overwrite_partitions(staged, table, [BUCKET])
-        staging.remove(spark, folder)
+        staging.replace_partitions(rebuilt, table, [BUCKET])
     batches.record(spark, log, [batch_id])
     return True
 
@@ -143,13 +132,6 @@ def merge_product_batch(spark: SparkSession, state_dir: str, catalog_batch: Data
 FACT_PARTITIONS = ["order_date", "src_file"]
 
 
-def _partition_filter(pairs: Sequence[tuple]) -> Column:
-    cond = F.lit(False)
-    for day, file in pairs:
-        cond = cond | (F.col("order_date").eqNullSafe(F.lit(day).cast("date")) & (F.col("src_file") == F.lit(file)))
-    return cond
-
-
 def append_orders_batch(spark: SparkSession, state_dir: str, feed_batch: DataFrame, fx: DataFrame) -> list[str]:
     """Appends the files of a batch of feed rows to the orders fact and
     updates the item counts of stored orders whose ids gained items.
@@ -164,7 +146,9 @@ def append_orders_batch(spark: SparkSession, state_dir: str, feed_batch: DataFra
     # Per-file item counts: replacing a file's partition is idempotent.
     items = item_rows(batch).where(F.col("order_id").isNotNull())
     file_counts = items.groupBy("src_file", "order_id").agg(F.count(F.lit(1)).alias("items"))
-    _overwrite_partitions(file_counts, counts_dir, ["src_file"])
+    staging.finish(spark, counts_dir, ["src_file"])
+    staging.finish(spark, fact, FACT_PARTITIONS)
+    staging.replace_partitions(file_counts, counts_dir, ["src_file"])
     counts_schema = T.StructType([
         T.StructField("order_id", T.LongType()), T.StructField("items", T.LongType()), T.StructField("src_file", T.StringType())
     ])
@@ -190,12 +174,12 @@ def append_orders_batch(spark: SparkSession, state_dir: str, feed_batch: DataFra
     parts.append(fresh)
     if _exists(spark, fact):
         stored = spark.read.schema(stored_schema).parquet(fact).where(~F.col("src_file").isin(files))
-        touched = [
-            (r.order_date, r.src_file)
-            for r in stored.join(gained, "order_id", "left_semi").select(*FACT_PARTITIONS).distinct().collect()
-        ]
-        if touched:
-            old = stored.where(_partition_filter(touched))
+        touched = stored.join(gained, "order_id", "left_semi").select("src_file", F.col("order_date").alias("_day")).distinct()
+        sources = [r[0] for r in touched.select("src_file").distinct().collect()]
+        if sources:
+            # files are pruned when the scan is planned, their days by the join
+            same = (stored["src_file"] == touched["src_file"]) & F.col("order_date").eqNullSafe(F.col("_day"))
+            old = stored.where(F.col("src_file").isin(sources)).join(touched, same, "left_semi")
             updated = old.join(totals.withColumnRenamed("item_count", "_new_count"), "order_id", "left").select(
                 *[F.coalesce("_new_count", "item_count").alias(c) if c == "item_count" else F.col(c) for c in stored_schema.fieldNames()]
             )
@@ -203,9 +187,7 @@ def append_orders_batch(spark: SparkSession, state_dir: str, feed_batch: DataFra
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    staged, folder = staging.stage(spark, state_dir, out, "orders")
-    _overwrite_partitions(staged, fact, FACT_PARTITIONS)
-    staging.remove(spark, folder)
+    staging.replace_partitions(out, fact, FACT_PARTITIONS)
     batches.record(spark, log, files)
     return files
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import utc_day
 from ledgerloom.plans import gold, silver
 from ledgerloom.plans.warehouse import SPECS, read_warehouse_table, table_dir
-from ledgerloom.sources import tables
+from ledgerloom.sources import staging, tables
 
 
 def rebuild_days(spark: SparkSession, warehouse_dir: str, name: str, rows: DataFrame, start: str, end: str) -> None:
@@ -31,6 +31,7 @@ def rebuild_days(spark: SparkSession, warehouse_dir: str, name: str, rows: DataF
     version = tables.current_version(spark, table_dir(warehouse_dir, name))
     if version is None:
         raise FileNotFoundError(f"table {name} has not been built yet")
+    staging.finish(spark, version, [spec.day_column])
     tables.overwrite_days(spark, version, spec.stored_schema, spec.day_column, window_rows, lo, hi)
 
 

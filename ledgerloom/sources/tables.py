@@ -8,9 +8,10 @@ table, and a run that stops half-way leaves only an incomplete version that
 nobody reads. Older versions stay for readers that are still open.
 
 Rebuilding a range of days changes only those day partitions of the current
-version: days with new rows are replaced by a dynamic partition overwrite,
-and days left without rows are emptied by a static partition overwrite with
-no rows through a table registered over the version's folder.
+version: days with new rows are replaced in a way that survives a stop (see
+:mod:`ledgerloom.sources.staging`), and days left without rows are emptied by a
+static partition overwrite with no rows through a table registered over the
+version's folder.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ledgerloom.sources import staging
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -113,21 +116,17 @@ def _rewrite_days(
     rows: DataFrame,
     clear: Callable[[dt.date], bool],
 ) -> None:
-    """Replaces the day partitions that ``rows`` has rows for (a dynamic
-    partition overwrite of the folder), and empties the stored days for which
-    ``clear`` is true and ``rows`` has none (a static partition overwrite with
-    no rows, through a table registered over the folder for that step)."""
+    """Replaces the day partitions that ``rows`` has rows for, and empties the
+    stored days for which ``clear`` is true and ``rows`` has none (a static
+    partition overwrite with no rows, through a table registered over the
+    folder for that step). ``rows`` is computed once."""
     data_cols = [f for f in schema.fields if f.name != day_column]
-    refreshed = {r[0] for r in rows.select(day_column).distinct().collect()}
+    new = staging.Replacement(rows.select(*[f.name for f in data_cols], day_column), version_path, [day_column])
+    refreshed = {r[0] for r in new.rows.select(day_column).distinct().collect()}
     emptied = sorted(d for d in _stored_days(spark, version_path, day_column) if clear(d) and d not in refreshed)
     if refreshed:
-        (
-            rows.select(*[f.name for f in data_cols], day_column)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(day_column)
-            .parquet(version_path)
-        )
+        new.apply()
+    new.remove()
     if not emptied:
         return
     name = _register(spark, version_path, schema, day_column)

@@ -1,11 +1,15 @@
 """Incremental maintenance equals the full build whatever the batch order."""
 
+import pathlib
+import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom import schemas
 from ledgerloom.plans import incremental, silver
+from ledgerloom.sources import staging
 from tests import fixtures as fx
 
 
@@ -95,3 +99,32 @@ def test_restart_after_a_stop_before_the_batch_log(spark, monkeypatch):
         pass
     assert incremental.append_orders_batch(spark, ostate, split, rates) == ["late"]
     assert bag(incremental.read_orders_fact(spark, ostate)) == bag(silver.fact_orders(feed, rates))
+
+
+def test_merges_finish_a_stop_between_deleting_and_replacing_a_partition(spark, monkeypatch):
+    """The stop is made up: all old partitions are gone, the new ones not yet in place."""
+    feed, rates = fx.feed(spark), fx.fx(spark)
+    late = (F.col("table") == "order_items") | (F.col("op_ts") >= F.lit("2024-01-03"))
+    split = feed.withColumn("src_file", F.when(late, F.lit("late")).otherwise(F.lit("early")))
+    early, rest = split.where("src_file = 'early'"), split.where("src_file = 'late'")
+    customers, orders = tempfile.mkdtemp(prefix="ledgerloom-test-"), tempfile.mkdtemp(prefix="ledgerloom-test-")
+    replace = staging._replace
+
+    def stop(rows, table, columns, folder):
+        for part in pathlib.Path(table).glob(f"{columns[0]}=*"):
+            shutil.rmtree(part)
+        raise Stop()
+
+    def run(batch, name):
+        incremental.merge_customer_batch(spark, customers, batch, name, buckets=2)
+        incremental.append_orders_batch(spark, orders, batch, rates)
+
+    run(early, "early")
+    monkeypatch.setattr(staging, "_replace", stop)
+    for job in (lambda: incremental.merge_customer_batch(spark, customers, rest, "late", buckets=2), lambda: incremental.append_orders_batch(spark, orders, rest, rates)):
+        with pytest.raises(Stop):
+            job()
+    monkeypatch.setattr(staging, "_replace", replace)
+    run(rest, "late")
+    assert bag(incremental.read_scd2(spark, customers, schemas.DIM_CUSTOMER)) == bag(silver.dim_customer(feed))
+    assert bag(incremental.read_orders_fact(spark, orders)) == bag(silver.fact_orders(feed, rates))

@@ -3,12 +3,15 @@
 import datetime as dt
 import json
 import os
+import shutil
 import tempfile
+import time
 
 import pytest
 
 from ledgerloom import schemas
 from ledgerloom.plans import gold
+from ledgerloom.sources import staging
 from ledgerloom.streaming import events, feed
 
 
@@ -82,3 +85,30 @@ def test_event_stream_moves_an_event_when_an_earlier_copy_arrives(spark, work):
 
     mart = {r.date: (r.events, r.purchases) for r in events.read_mart(spark, state, "late", schemas.GOLD_DAILY_LATE_IMPACT).collect()}
     assert mart == {dt.date(2024, 1, 3): (1, 1), dt.date(2024, 1, 4): (1, 0), dt.date(2024, 1, 5): (1, 0), None: (1, 0)}
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Europe/Berlin"])
+def test_event_stream_survives_a_stop_between_deleting_and_replacing_a_day(spark, work, monkeypatch, zone):
+    """The stop is made up: the old files of a day are gone, the new ones not yet in place."""
+    monkeypatch.setenv("TZ", zone)
+    time.tzset()
+    land, state = f"{work}/landing", f"{work}/state"
+    write_lines(land, "web_events_2024-03-31.jsonl", [event("e1", "2024-03-31T02:30:00Z", "purchase", "2024-03-31"), event("e2", "2024-03-31T09:00:00Z", "page_view", "2024-03-31")])
+    events.run_event_stream(spark, land, state)
+    # the clocks change at 01:00 UTC; the later copy must not win
+    write_lines(land, "web_events_2024-04-01.jsonl", [event("e1", "2024-03-31T03:00:00Z", "purchase", "2024-04-01"), event("e3", "2024-03-31T09:00:00Z", "page_view", "2024-04-01")])
+    replace = staging._replace
+
+    def stop(rows, table, columns, folder):
+        shutil.rmtree(f"{table}/event_date=2024-03-31")
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(staging, "_replace", stop)
+    with pytest.raises(Exception, match="stopped"):
+        events.run_event_stream(spark, land, state)
+    monkeypatch.setattr(staging, "_replace", replace)
+    events.run_event_stream(spark, land, state)
+    rows = events.read_fact(spark, state).selectExpr("event_id", "unix_seconds(ts) % 86400 / 60").collect()
+    assert sorted(map(tuple, rows)) == [("e1", 150.0), ("e2", 540.0), ("e3", 540.0)]
+    monkeypatch.undo()
+    time.tzset()
