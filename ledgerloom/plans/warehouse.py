@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from ledgerloom import schemas
 from ledgerloom.functions import utc_day
+from ledgerloom.operators.joins import daily_rates
 from ledgerloom.plans import events as event_reports
 from ledgerloom.plans import gold, params, quality, sales, silver
 from ledgerloom.session import prepare, run_dir
@@ -121,10 +122,16 @@ def build_warehouse(spark: SparkSession, inputs: Inputs, warehouse_dir: str) ->
 
     write_table(gold.gold_daily_metrics(read("fact_web_events"), read("fact_orders")), warehouse_dir, "gold_daily_metrics")
     write_table(gold.gold_daily_late_impact(read("fact_web_events_v2")), warehouse_dir, "gold_daily_late_impact")
+    keep_rates(inputs.fx, warehouse_dir)
     counts = [(name, read(name).count()) for name in SILVER + GOLD]
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
+def keep_rates(fx: DataFrame, warehouse_dir: str) -> None:
+    """Records the exchange rates that the stored orders are converted by."""
+    tables.replace_table(daily_rates(fx), table_dir(warehouse_dir, "rates_in_use"), None)
+
+
 def build_warehouse_from_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Builds a fresh warehouse from the raw tables in a new run folder under
     the session's shared folder; returns (table_name, rows)."""
@@ -179,7 +186,7 @@ def window_start_day(as_of: str, days: int) -> str:
 
 def _covered(spark: SparkSession, warehouse_dir: str) -> str:
     """A checksum of the files loaded into bronze, as they were when loaded."""
-    logs = [sorted(batches.processed(spark, bronze.load_log(bronze_dir(warehouse_dir, n)))) for n in BRONZE]
+    logs = [sorted(batches.notes(spark, bronze.load_log(bronze_dir(warehouse_dir, n))).items()) for n in BRONZE]
     return hashlib.sha256(repr(logs).encode()).hexdigest()
 
 

@@ -4,9 +4,10 @@ A bronze table is Parquet partitioned by the name of the file each row came
 from. Loading a file therefore writes exactly one partition, and loading it
 again replaces that partition with the same rows (dynamic partition
 overwrite), so a retried or restarted load can never append a file twice.
-A log beside the table records each loaded file's name, size and time of
-change. A file that is not in the log as it is now is loaded: new files, files
-that changed since, and those of a load that stopped before it was recorded.
+A log beside the table keeps, for each file, its size and time of change when
+it was last loaded. A file that is not in the log as it is now is loaded: new
+files, files that changed since (also back to an earlier state), and those of a
+load that stopped before it was recorded.
 Spark stages each partition and moves it into place when the job commits, so
 a reader never sees half of a file.
 """
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom import schemas
-from ledgerloom.sources import batches, files
+from ledgerloom.sources import batches, files, tables
 
 FILE_COLUMN = "_source_file"
 
@@ -52,10 +53,10 @@ def load_log(table_dir: str) -> str:
 
 
 def file_state(spark: SparkSession, path: str) -> str:
-    """A file's name, size and time of change."""
+    """A file's size and time of change."""
     p, fs = _fs(spark, path)
     status = fs.getFileStatus(p)
-    return f"{p.getName()}|{status.getLen()}|{status.getModificationTime()}"
+    return f"{status.getLen()}|{status.getModificationTime()}"
 
 
 def append_files(
@@ -68,15 +69,19 @@ def append_files(
     """Loads the files of ``paths`` that are new or changed; returns their names.
 
     The first load creates the table, later ones add partitions, and a changed
-    file's rows replace its earlier ones. A file without rows is recorded and
-    adds nothing; one that lost all its rows keeps those loaded before.
-    Nothing is deduplicated inside a file."""
-    done = batches.processed(spark, load_log(table_dir))
+    file's rows replace its earlier ones, even if none are left. A file without
+    rows is recorded and adds nothing. Nothing is deduplicated inside a file."""
+    done = batches.notes(spark, load_log(table_dir))
+    name = lambda path: path.rsplit("/", 1)[-1]
     states = {p: file_state(spark, p) for p in paths}
-    todo = [p for p in paths if states[p] not in done]
+    todo = [p for p in paths if done.get(name(p)) != states[p]]
     if not todo:
         return []
     rows = reader(spark, todo)
+    loaded = loaded_files(spark, table_dir, file_column)
+    if changed := [p for p in todo if name(p) in loaded]:
+        left = {r[0] for r in reader(spark, changed).select(file_column).distinct().collect()}
+        tables.empty_partitions(spark, table_dir, rows.schema, file_column, sorted({name(p) for p in changed} - left))
     (
         rows.hint("rebalance", file_column)  # a large file is written by several tasks
         .write.mode("overwrite")
@@ -84,8 +89,8 @@ def append_files(
         .partitionBy(file_column)
         .parquet(table_dir)
     )
-    batches.record(spark, load_log(table_dir), [states[p] for p in todo])
-    return [p.rsplit("/", 1)[-1] for p in todo]
+    batches.note(spark, load_log(table_dir), {name(p): states[p] for p in todo})
+    return [name(p) for p in todo]
 
 
 def read_table(spark: SparkSession, table_dir: str, schema: T.StructType, keep_file: str | None = None) -> DataFrame:

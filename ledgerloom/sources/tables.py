@@ -80,20 +80,29 @@ def _sql_type(t: T.DataType) -> str:
     return t.simpleString()
 
 
-def _literal(value) -> str:
-    return f"DATE'{value.isoformat()}'"
+def _literal(value: dt.date | str) -> str:
+    if isinstance(value, dt.date):
+        return f"DATE'{value.isoformat()}'"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _register(spark: SparkSession, version_path: str, schema: T.StructType, day_column: str) -> str:
-    name = f"ledgerloom_days_{uuid.uuid4().hex[:12]}"
-    data_cols = [f for f in schema.fields if f.name != day_column]
-    cols_sql = ", ".join(f"`{f.name}` {_sql_type(f.dataType)}" for f in data_cols)
-    spark.sql(
-        f"CREATE TABLE {name} ({cols_sql}, `{day_column}` DATE) USING parquet "
-        f"PARTITIONED BY (`{day_column}`) LOCATION '{version_path}'"
-    )
-    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-    return name
+def empty_partitions(spark: SparkSession, path: str, schema: T.StructType, column: str, values: Sequence[dt.date | str]) -> None:
+    """Leaves the partitions of a stored table with these values of ``column``
+    without rows: a static partition overwrite with none, through a table
+    registered over the folder for that step."""
+    if not values:
+        return
+    name = f"ledgerloom_partitions_{uuid.uuid4().hex[:12]}"
+    data_cols = [f for f in schema.fields if f.name != column]
+    cols_sql = ", ".join(f"`{f.name}` {_sql_type(f.dataType)}" for f in [*data_cols, schema[column]])
+    spark.sql(f"CREATE TABLE {name} ({cols_sql}) USING parquet PARTITIONED BY (`{column}`) LOCATION '{path}'")
+    try:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        nothing = ", ".join(f"CAST(NULL AS {_sql_type(f.dataType)}) AS `{f.name}`" for f in data_cols)
+        for value in values:
+            spark.sql(f"INSERT OVERWRITE {name} PARTITION (`{column}` = {_literal(value)}) SELECT {nothing} WHERE false")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def _stored_days(spark: SparkSession, path: str, day_column: str) -> set[dt.date]:
@@ -117,9 +126,8 @@ def _rewrite_days(
     clear: Callable[[dt.date], bool],
 ) -> None:
     """Replaces the day partitions that ``rows`` has rows for, and empties the
-    stored days for which ``clear`` is true and ``rows`` has none (a static
-    partition overwrite with no rows, through a table registered over the
-    folder for that step). ``rows`` is computed once."""
+    stored days for which ``clear`` is true and ``rows`` has none. ``rows`` is
+    computed once."""
     data_cols = [f for f in schema.fields if f.name != day_column]
     new = staging.Replacement(rows.select(*[f.name for f in data_cols], day_column), version_path, [day_column])
     refreshed = {r[0] for r in new.rows.select(day_column).distinct().collect()}
@@ -127,15 +135,7 @@ def _rewrite_days(
     if refreshed:
         new.apply()
     new.remove()
-    if not emptied:
-        return
-    name = _register(spark, version_path, schema, day_column)
-    try:
-        nothing = ", ".join(f"CAST(NULL AS {_sql_type(f.dataType)}) AS `{f.name}`" for f in data_cols)
-        for day in emptied:
-            spark.sql(f"INSERT OVERWRITE {name} PARTITION (`{day_column}` = {_literal(day)}) SELECT {nothing} WHERE false")
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    empty_partitions(spark, version_path, T.StructType([*data_cols, T.StructField(day_column, T.DateType())]), day_column, emptied)
 
 
 def overwrite_days(
