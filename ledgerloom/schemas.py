@@ -17,6 +17,8 @@ FEED_LINE = _struct(
     ("total_amount", D), ("sku", S), ("quantity", L), ("unit_price", D),
 )
 BRONZE_FEED = T.StructType(FEED_LINE.fields + [T.StructField("src_file", S, True)])
+# The same with times as the files write them, for loads that detect types.
+FEED_AS_WRITTEN = _struct(*[(f.name, S if f.dataType == TS else f.dataType) for f in BRONZE_FEED.fields])
 
 # One JSON line of a daily web-event file.
 EVENT_LINE = _struct(("event_id", S), ("ts", TS), ("customer_id", S), ("event", S), ("sku", S), ("device", S))

@@ -157,39 +157,3 @@ def load_fx(spark: SparkSession, landing: str | Sequence[str], table_dir: str) -
 def read_fx_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The bronze rates: one row per loaded data line."""
     return read_table(spark, table_dir, schemas.FX_ROW)
-
-
-# Column order of the feed when its schema is detected from the data.
-FEED_ORDER = [f.name for f in schemas.FEED_LINE.fields]
-
-
-def load_feed_inferred(spark: SparkSession, landing: str | Sequence[str], table_dir: str) -> list[str]:
-    """Appends new feed files with the schema detected from the data itself.
-
-    The schema is detected over every pending file in one pass, so a file that
-    lacks a field (older files have no ``op_ts``) still loads and the field is
-    NULL for its lines. Files stay partitions of their own, so reloading one
-    replaces it."""
-    paths = files.list_files(spark, landing, [".jsonl", ".json"]) if isinstance(landing, str) else list(landing)
-    done = loaded_files(spark, table_dir)
-    todo = [p for p in paths if p.rsplit("/", 1)[-1] not in done]
-    if not todo:
-        return []
-    rows = files.read_inferred_json(spark, todo, FEED_ORDER).withColumnRenamed("src_file", FILE_COLUMN)
-    (
-        rows.hint("rebalance", FILE_COLUMN)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(FILE_COLUMN)
-        .parquet(table_dir)
-    )
-    return [p.rsplit("/", 1)[-1] for p in todo]
-
-
-def read_inferred_feed(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The feed loaded with detected schemas: the union of the fields of all
-    loaded files (merged across loads), then ``src_file``."""
-    df = spark.read.option("mergeSchema", "true").parquet(table_dir)
-    known = [c for c in FEED_ORDER if c in df.columns]
-    extra = sorted(c for c in df.columns if c not in FEED_ORDER and c != FILE_COLUMN)
-    return df.select(*known, *extra, F.col(FILE_COLUMN).alias("src_file"))

@@ -101,22 +101,3 @@ def read_catalog(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 def read_fx(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The exchange-rate CSV; a value that does not parse fails the read."""
     return read_csv(spark, paths, schemas.FX_ROW)
-
-
-def read_inferred_json(spark: SparkSession, paths: Sequence[str], preferred_order: Sequence[str] = ()) -> DataFrame:
-    """JSON lines with the schema detected over every line of every file.
-
-    Integers become bigint, other numbers double and timestamps stay text, so
-    the detected schema does not depend on which file is read first. Columns
-    follow ``preferred_order``; any other detected field comes after them.
-    """
-    df = (
-        spark.read.option("mode", "FAILFAST")
-        .option("samplingRatio", "1.0")
-        .option("prefersDecimal", "false")
-        .option("inferTimestamp", "false")
-        .json(list(paths))
-    )
-    known = [c for c in preferred_order if c in df.columns]
-    extra = sorted(c for c in df.columns if c not in preferred_order)
-    return df.select(*known, *extra, source_file().alias("src_file"))
