@@ -5,7 +5,8 @@ version folder, partitioned by the table's day column; Spark marks a version
 complete with ``_SUCCESS`` when its job commits, and readers always take the
 newest complete version. A reader therefore never sees a partly written
 table, and a run that stops half-way leaves only an incomplete version that
-nobody reads. Older versions stay for readers that are still open.
+nobody reads. Older versions stay for readers that are still open, until
+:func:`expire_versions` removes them.
 
 Rebuilding a range of days changes only those day partitions of the current
 version: days with new rows are replaced in a way that survives a stop (see
@@ -38,18 +39,43 @@ def new_version_name() -> str:
     return f"v-{now}-{uuid.uuid4().hex[:8]}"
 
 
-def current_version(spark: SparkSession, table_dir: str) -> str | None:
-    """Path of the newest complete version of a table, or None."""
+# Version folders that this process began to write.
+_written_here: set[str] = set()
+
+
+def versions(spark: SparkSession, table_dir: str) -> list[str]:
+    """Paths of the complete versions of a table, newest first."""
     jvm, path, fs = _fs(spark, table_dir)
     if not fs.exists(path):
-        return None
+        return []
     complete = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("v-"):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 complete.append(status.getPath().toString())
-    return max(complete, key=lambda p: p.rsplit("/", 1)[-1]) if complete else None
+    return sorted(complete, key=lambda p: p.rsplit("/", 1)[-1], reverse=True)
+
+
+def current_version(spark: SparkSession, table_dir: str) -> str | None:
+    """Path of the newest complete version of a table, or None."""
+    return next(iter(versions(spark, table_dir)), None)
+
+
+def expire_versions(spark: SparkSession, table_dir: str, keep: Sequence[str]) -> list[str]:
+    """Removes the versions of a table other than ``keep`` (names), complete or
+    not, that this process wrote. Versions of other processes are never removed;
+    their paths are returned, for whoever looks after the storage."""
+    _, path, fs = _fs(spark, table_dir)
+    foreign = []
+    for status in fs.listStatus(path) if fs.exists(path) else []:
+        name = status.getPath().getName()
+        if name.startswith("v-") and name not in keep:
+            if f"{table_dir.rstrip('/')}/{name}" in _written_here:
+                fs.delete(status.getPath(), True)
+            else:
+                foreign.append(status.getPath().toString())
+    return foreign
 
 
 def replace_table(df: DataFrame, table_dir: str, day_column: str | None) -> str:
@@ -59,6 +85,7 @@ def replace_table(df: DataFrame, table_dir: str, day_column: str | None) -> str:
     The rows are rebalanced on the day column first: each day lands in few
     files, while adaptive execution splits an oversized day across tasks."""
     path = f"{table_dir.rstrip('/')}/{new_version_name()}"
+    _written_here.add(path)
     if day_column:
         df.hint("rebalance", day_column).write.mode("errorifexists").partitionBy(day_column).parquet(path)
     else:
