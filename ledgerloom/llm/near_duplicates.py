@@ -70,10 +70,11 @@ def wrapped_sums(index: np.ndarray, values: np.ndarray, size: int) -> np.ndarray
 
 
 def size_bands(percent: int, largest: int = 1 << 40) -> np.ndarray:
-    """The smallest size of each band."""
+    """The smallest size of each band. Sets of similar size lie in one band or
+    in neighbours, so a band is at least as wide as ``percent`` allows."""
     begins = [1]
     while begins[-1] < largest:
-        begins.append(max(begins[-1] + 1, int(begins[-1] * BAND_RATIO)))
+        begins.append(max(begins[-1] + 1, int(begins[-1] * BAND_RATIO), -(-100 * begins[-1] // percent)))
     return np.array(begins, np.int64)
 
 

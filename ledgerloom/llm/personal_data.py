@@ -82,7 +82,7 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[str, i
                 digits_end += 1
             start = max(at, after["ip"])
             if start < digits_end and (m := IP.match(text, start)):
-                take("ip", *m.span(), all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")))
+                take("ip", *m.span(), all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split(".")))
             start = max(at, after["card"])
             if start < digits_end and (m := CARD.match(text, start)):
                 number = m[0].replace(" ", "").replace("-", "")

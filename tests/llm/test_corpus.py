@@ -186,3 +186,13 @@ def test_members_with_other_headers_are_read_too():
     archive = warc._member(records[0]) + gzip.compress(records[1], mtime=99) + gzip.compress(records[2], mtime=7) + warc._member(records[3])
     chunks = [("range", c) for c in archive.split(warc.HEADER)]
     assert [r["payload"] for r in warc.records(iter(chunks))] == made_up
+
+
+def test_sets_of_lower_similarity_share_signatures():
+    chance = np.random.default_rng(5)
+    for percent, small, large in [(60, 40, 64), (50, 50, 99), (80, 80, 99)]:
+        for _ in range(50):  # the smaller set lies within the larger one
+            value = chance.integers(0, 2**63, large, dtype=np.int64).astype(np.uint64)
+            owner = np.repeat([0, 1], [small, large])
+            of, signature = near_duplicates.signatures(owner, np.concatenate((value[:small], value)), 2, percent)
+            assert set(signature[of == 0]) & set(signature[of == 1])

@@ -108,3 +108,10 @@ def test_quality_of_held_out_texts(labelled):
     unseen = [i for i in range(600) if zlib.crc32(str(i).encode()) % 3 == 1]
     assert sum((score[i] >= 0.5) == (i % 3 > 0) for i in unseen) >= 0.97 * len(unseen)
     assert 0 <= score[1000] == score[1001] <= 1
+
+
+def test_very_long_numbers_are_no_addresses():
+    find = lambda text: personal_data.find_spans(text, personal_data._automaton())
+    zeros = "0" * 5000
+    assert find(f"1.{zeros}.2.3") == [("ip", 0, 5006)]  # leading zeros do not count
+    assert find(f"1.{zeros}999.2.3") == [] and find(f"1.{'9' * 5000}.2.3") == []

@@ -3,6 +3,8 @@
 import collections
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from ledgerloom.llm.staging import staged
 
@@ -11,7 +13,9 @@ LARGE = (1 << 60) + 1
 
 
 def frame(spark, rows):
-    return spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], SCHEMA)
+    """Documents with columns of their own, named like some that the stages use."""
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], SCHEMA)
+    return docs.withColumns({c: F.lit(-7) for c in ("row_id", "copies", "copy", "tokens", "form", "component_id")})
 
 
 def texts(seed):
@@ -46,7 +50,8 @@ def test_mixture_and_packing_take_each_row(spark):
     docs = frame(spark, [((None, 1, LARGE)[i % 3], next(text)) for i in range(150)])
     mixed = staged(corpus_pipeline.mix_sources(spark, docs, ""), "mixed")
     taken = collections.Counter(r.text for r in mixed.collect())
-    assert mixed.columns == docs.columns and set(taken.values()) == {1} and 119 <= len(taken) <= 121
+    assert mixed.columns == docs.columns and mixed.select("row_id", "copies", "copy", "form").distinct().collect() == [(-7, -7, -7, -7)]
+    assert set(taken.values()) == {1} and 119 <= len(taken) <= 121
     ids = collections.Counter(r.doc_id for r in mixed.collect())
     assert set(ids) == {None, 1, LARGE}
     packed = corpus_pipeline.pack_sequences(spark, mixed, "").collect()
