@@ -5,8 +5,9 @@ personal data is masked, sources are mixed to target weights, and the rest is
 packed. Each stage's result is written to the cluster's shared folder and read
 back, so a lost executor never costs more than one stage.
 
-Ids may be null or repeated. The first stage therefore numbers the rows in
-``row_id``; later stages decide by it, until the mixture repeats rows.
+Ids may be null or repeated. The first stage therefore numbers the rows in a
+column of its own, ``ROW``; later stages decide by it, until the mixture repeats
+rows. Documents may have any other columns.
 """
 
 from __future__ import annotations
@@ -16,19 +17,22 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import mixing, near_duplicates, packing, personal_data, toxicity
 from ledgerloom.llm.queries import read, with_form
-from ledgerloom.llm.staging import staged
+from ledgerloom.llm.staging import passing, staged
+
+ROW = "_pipeline_row"
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``row_id``. Unless an earlier stage wrote it, the rows are
+    """``docs`` with ``ROW``. Unless an earlier stage wrote it, the rows are
     written here, as numbers given anew could differ."""
-    return docs if "row_id" in docs.columns else staged(docs.withColumn("row_id", F.monotonically_increasing_id()), "numbered")
+    return docs if ROW in docs.columns else staged(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose expected severity is below 0.5, numbered in ``row_id``."""
-    model = toxicity.train(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"))
-    return toxicity.without_toxic(docs, model).withColumn("row_id", F.monotonically_increasing_id())
+    """Documents whose expected severity is below 0.5, numbered in ``ROW``."""
+    with passing(spark):
+        model = toxicity.train(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"))
+    return toxicity.without_toxic(docs, model).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,12 +40,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     runs agree in 80 %, one without an id only if all are; documents without
     words stay."""
     rows = numbered(docs)
-    groups = near_duplicates.near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"))
-    linked = staged(groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("row_id"), "component_id"), "linked")
-    members = linked.union(linked.select(F.col("component_id").alias("row_id"), "component_id").distinct())
-    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_id")).alias("smallest")
-    kept = members.join(rows.select("row_id", "doc_id"), "row_id").groupBy("component_id").agg(smallest).select("smallest.row_id")
-    return rows.join(members.join(kept, "row_id", "left_anti"), "row_id", "left_anti").select(rows.columns)
+    with passing(spark) as kept:
+        groups = near_duplicates.near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"))
+        linked = staged(groups.filter("doc_id <> component_id").select(F.col("doc_id").alias(ROW), "component_id"), "linked")
+        kept.append(linked)
+    members = linked.union(linked.select(F.col("component_id").alias(ROW), "component_id").distinct())
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)).alias("smallest")
+    chosen = members.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(smallest).select(f"smallest.{ROW}")
+    return rows.join(members.join(chosen, ROW, "left_anti"), ROW, "left_anti").select(rows.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +59,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents worth 80 % of all tokens, balanced over long and short texts,
     languages and sources; small sources repeat up to four times."""
     rows = numbered(docs)
-    taken = mixing.mix(with_form(rows), ("form", "lang", "source"), 0.8, carried=["row_id"]).select("row_id", "copies")
-    repeated = rows.join(taken, "row_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return repeated.select([c for c in docs.columns if c != "row_id"])
+    with passing(spark) as kept:
+        mixed = mixing.mix(with_form(rows), ("form", "lang", "source"), 0.8, carried=[ROW])
+        taken = staged(mixed.select(ROW, F.col("copies").cast("int").alias("_copies")), "taken")
+        kept.append(taken)
+    repeated = rows.join(taken, ROW).withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    return repeated.select([c for c in docs.columns if c != ROW])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
