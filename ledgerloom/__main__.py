@@ -13,11 +13,13 @@ from __future__ import annotations
 
 import argparse
 
-from ledgerloom.plans import attribution, audits, baskets, customers, events, forecast, models, quality, sales, sessions, settling, warehouse
+from ledgerloom.plans import (
+    attribution, audits, baskets, cohorts, customers, events, forecast, models, order_lines, quality, sales, sessions, settling, warehouse, webshop,
+)
 from ledgerloom.session import build_session
 from ledgerloom.sources.raw import RawTables
 
-MODULES = (models, sales, events, customers, audits, quality, sessions, attribution, settling, baskets, forecast)
+MODULES = (models, sales, events, customers, audits, quality, sessions, attribution, settling, baskets, forecast, order_lines, webshop, cohorts)
 
 
 def query_names() -> list[str]:

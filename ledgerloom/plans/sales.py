@@ -11,6 +11,7 @@ lines a popular SKU has.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,9 +40,10 @@ def trailing_cutoff(as_of: str, days: int) -> int:
     return epoch_seconds(as_of) - days * 86400
 
 
-def order_lines(feed: DataFrame, fx: DataFrame, since_epoch: int | None = None) -> DataFrame:
-    """Lines with ``order_id, order_ts, day, currency, sku, quantity, line_usd``."""
-    orders = order_rows(feed, since_epoch).select("order_id", "order_ts", "currency")
+def order_lines(feed: DataFrame, fx: DataFrame, since_epoch: int | None = None, carried: Sequence[str] = ()) -> DataFrame:
+    """Lines with ``order_id, order_ts, day, currency, sku, quantity, line_usd``
+    and the columns ``carried`` of the order row."""
+    orders = order_rows(feed, since_epoch).select("order_id", "order_ts", "currency", *carried)
     items = item_rows(feed).select("order_id", "sku", "quantity", "line_amount")
     lines = items.join(orders, "order_id", "inner")
     priced = join_daily_rate(lines, daily_rates(fx), "order_ts")
@@ -53,6 +55,7 @@ def order_lines(feed: DataFrame, fx: DataFrame, since_epoch: int | None = None)
         "sku",
         "quantity",
         to_usd("line_amount", "currency", "eur_usd").alias("line_usd"),
+        *carried,
     )
 
 

@@ -68,3 +68,7 @@ SESSIONS = _struct(
     ("customer_id", S), ("session_start", TS), ("session_end", TS), ("events", L), ("page_views", L), ("add_to_cart", L),
     ("checkout_start", L), ("purchases", L),
 )
+FACT_ORDER_LINES = _struct(
+    ("order_id", L), ("customer_id", S), ("order_ts", TS), ("status", S), ("sku", S), ("quantity", L), ("line_usd", MONEY_T),
+    ("category", S), ("unit_cost", MONEY_T), ("margin_usd", MONEY_T),
+)

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-RAW_TABLES = ("opdb_feed", "web_events", "catalog_snapshots", "fx_rates")
+RAW_TABLES = ("opdb_feed", "web_events", "catalog_snapshots", "fx_rates", "checkouts")
 
 
 def duckdb_rows(raw_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from ledgerloom.plans import attribution, audits, baskets, customers, events, forecast, models, quality, sales, sessions, settling, warehouse
+from ledgerloom.plans import (
+    attribution, audits, baskets, cohorts, customers, events, forecast, models, order_lines, quality, sales, sessions, settling, warehouse, webshop,
+)
 
-MODULES = (models, sales, events, customers, audits, quality, warehouse, sessions, attribution, settling, baskets, forecast)
+MODULES = (models, sales, events, customers, audits, quality, warehouse, sessions, attribution, settling, baskets, forecast, order_lines, webshop, cohorts)
 
 
 def run_function(name: str):
