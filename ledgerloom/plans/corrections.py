@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import utc_day
+from ledgerloom.operators.joins import daily_rates
 from ledgerloom.plans import gold, silver, warehouse
 from ledgerloom.session import prepare
 from ledgerloom.sources import bronze, staging, tables
@@ -48,7 +49,7 @@ def refresh_fx_rates(spark: SparkSession, landing: str, feed: DataFrame, warehou
     if in_use is None:
         raise FileNotFoundError(f"no warehouse was built in {warehouse_dir}")
     old = spark.read.schema(RATES).parquet(in_use)
-    days = {r.date for r in changed_days(old, silver.daily_rates(new)).collect()}  # calendar days
+    days = {r.date for r in changed_days(old, daily_rates(new)).collect()}  # calendar days
     if not days:
         return spark.createDataFrame([], CHANGES)
     for name in ("fact_orders", "gold_daily_metrics"):

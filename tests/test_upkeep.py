@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom import schemas
 from ledgerloom.plans import erasure, gold, retention, silver, warehouse
-from ledgerloom.sources import bronze, staging, tables
+from ledgerloom.sources import bronze, staging
 from tests import fixtures as fx
 
 
