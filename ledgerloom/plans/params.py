@@ -9,6 +9,7 @@ DEFAULT_AS_OF = "2024-04-30 00:00:00"
 DEFAULT_CUSTOMER_AT = "2024-04-15 12:00:00"
 DEFAULT_PRODUCT_DAY = "2024-04-15"
 DEFAULT_FORECAST_DAY = "2024-04-23"
+DEFAULT_RETURN_AS_OF = "2024-04-16 00:00:00"
 FUNNEL_DAYS = 14
 TOP_DAYS = 7
 TOP_K = 5

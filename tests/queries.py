@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from ledgerloom.plans import (
-    attribution, audits, baskets, cohorts, customers, events, forecast, models, order_lines, quality, sales, sessions, settling, warehouse, webshop,
+    attribution, audits, automated, baskets, cohorts, customers, events, forecast, models, order_lines, quality, sales, sessions, settling, warehouse, webshop,
 )
 
-MODULES = (models, sales, events, customers, audits, quality, warehouse, sessions, attribution, settling, baskets, forecast, order_lines, webshop, cohorts)
+MODULES = (models, sales, events, customers, audits, quality, warehouse, sessions, attribution, settling, baskets, forecast, order_lines, webshop, cohorts, automated)
 
 
 def run_function(name: str):
