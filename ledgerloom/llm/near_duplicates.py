@@ -32,6 +32,8 @@ from ledgerloom.llm.text import hash_strings, mix, ngrams, owners, slices, split
 
 NGRAM = 5
 PERCENT = 80
+#: From this similarity on signatures hold many n-grams, so wide bands and spare groups pay.
+SPARE_FROM = 85
 BAND_RATIO = 1.5
 GROUP_PARTS = 2
 GROUP_ERRORS = 1
@@ -74,7 +76,8 @@ def size_bands(percent: int, largest: int = 1 << 40) -> np.ndarray:
     in neighbours, so a band is at least as wide as ``percent`` allows."""
     begins = [1]
     while begins[-1] < largest:
-        begins.append(max(begins[-1] + 1, int(begins[-1] * BAND_RATIO), -(-100 * begins[-1] // percent)))
+        wide = int(begins[-1] * BAND_RATIO) if percent >= SPARE_FROM else 0
+        begins.append(max(begins[-1] + 1, wide, -(-100 * begins[-1] // percent)))
     return np.array(begins, np.int64)
 
 
@@ -84,9 +87,11 @@ def signatures(owner: np.ndarray, value: np.ndarray, rows: int, percent: int) ->
     Two different sets whose Jaccard similarity is at least ``percent`` share
     one. A set serves the band of its size, and the next if sets of that band
     may be similar to it. Signatures of a single n-gram would join everything
-    that shares a phrase; there are ``SLACK`` more groups than needed, so a
-    set gives such signatures only if more groups than that have them.
+    that shares a phrase; from ``SPARE_FROM`` on there are ``SLACK`` more groups than
+    needed, so a set gives such signatures only if more groups than that have them.
+    Below, more groups would only thin out the others.
     """
+    slack = SLACK if percent >= SPARE_FROM else 0
     begins = size_bands(percent)
     sizes = np.bincount(owner, minlength=rows)
     band = np.searchsorted(begins, sizes, side="right") - 1
@@ -98,7 +103,7 @@ def signatures(owner: np.ndarray, value: np.ndarray, rows: int, percent: int) ->
         differ = (100 - percent) * 2 * (begins[at + 1] - 1) // (100 + percent)
         serves &= differ > 0  # else only equal sets are similar
         needed = differ // (GROUP_ERRORS + 1) + 1
-        extra = np.ceil(SLACK * needed).astype(np.int64)
+        extra = np.ceil(slack * needed).astype(np.int64)
         groups = np.where(serves, needed + extra, 0)
         parts = groups * GROUP_PARTS
         base = np.concatenate(([0], np.cumsum(parts)))
