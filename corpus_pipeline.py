@@ -59,12 +59,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents worth 80 % of all tokens, balanced over long and short texts,
     languages and sources; small sources repeat up to four times."""
     rows = numbered(docs)
+    document = F.struct([c for c in docs.columns if c != ROW])
+    placed = with_form(rows.select("doc_id", "text", "lang", "source", ROW, document.alias("_document")))
     with passing(spark) as kept:
-        mixed = mixing.mix(with_form(rows), ("form", "lang", "source"), 0.8, carried=[ROW])
-        taken = staged(mixed.select(ROW, F.col("copies").cast("int").alias("_copies")), "taken")
+        taken = mixing.with_copies(placed, ("form", "lang", "source"), 0.8, carried=[ROW])
         kept.append(taken)
-    repeated = rows.join(taken, ROW).withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return repeated.select([c for c in docs.columns if c != ROW])
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select("_document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
