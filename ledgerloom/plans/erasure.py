@@ -5,6 +5,9 @@ is cleared and the rest stays, so business totals do not change. Every stored
 version of a table is rewritten, but only in the partitions that hold a listed
 customer, and in a way that survives a stop. A run that stopped is completed by
 running it again.
+
+One customer can hold a tenth of a table, so stored rows are never sorted by
+customer: they stream past a hash table of the listed ids.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom import schemas
+from ledgerloom.operators.joins import BROADCAST_ROW_LIMIT
 from ledgerloom.plans import warehouse
 from ledgerloom.session import prepare
 from ledgerloom.sources import bronze, staging, tables
@@ -49,6 +53,13 @@ def holdings(spark: SparkSession, warehouse_dir: str) -> list[Holding]:
     return found
 
 
+def listed_customers(requests: DataFrame) -> DataFrame:
+    """The ids to erase, kept for the whole run, as the side of a join that is
+    hashed: whole in every task, or split over the tasks when there are many."""
+    listed = requests.select("customer_id").dropna().distinct().persist()
+    return listed.hint("broadcast" if listed.count() <= BROADCAST_ROW_LIMIT else "shuffle_hash")
+
+
 def _erase(spark: SparkSession, folder: str, holding: Holding, listed: DataFrame) -> tuple[int, int]:
     """Rewrites one folder; returns how many rows were deleted and cleared."""
     column = holding.partition
@@ -83,9 +94,10 @@ def erase_customers(spark: SparkSession, warehouse_dir: str, requests: DataFrame
     may hold copies of rows and have to be cleared by hand.
     """
     prepare(spark)
-    listed = requests.select("customer_id").dropna().distinct()
+    listed = listed_customers(requests)
     counts = []
     for holding in holdings(spark, warehouse_dir):
         done = [_erase(spark, folder, holding, listed) for folder in holding.folders]
         counts.append((holding.name, *(done[0] if done else (0, 0))))
+    listed.unpersist()
     return spark.createDataFrame(counts, "table_name string, rows_deleted bigint, rows_cleared bigint")

@@ -84,3 +84,14 @@ def test_erased_customers_are_in_no_stored_version(spark, work, monkeypatch):
             assert stored.where("customer_id IS NOT NULL").count() == {"opdb_feed": 2, "web_events": 1, "dim_customer": 1, "fact_orders": 0}.get(holding.name, 1)
     assert bag(gold.gold_daily_metrics(read("fact_web_events"), read("fact_orders"))) == metrics
     assert bag(erasure.erase_customers(spark, work, requests).select("rows_deleted", "rows_cleared")) == [(0, 0)] * 6
+
+
+def test_stored_rows_are_not_sorted_by_customer(spark, monkeypatch):
+    stored = spark.range(100).selectExpr("'C1' AS customer_id", "id")
+    for limit in (10, 0):  # a short list of customers, and one too long to be sent to every task
+        monkeypatch.setattr(erasure, "BROADCAST_ROW_LIMIT", limit)
+        listed = erasure.listed_customers(spark.createDataFrame([("C1",), ("C1",), (None,)], "customer_id string"))
+        for how in ("left_semi", "left"):
+            joined = stored.join(listed, "customer_id", how)
+            assert joined.count() == 100
+            assert "SortMergeJoin" not in joined._jdf.queryExecution().executedPlan().toString()
