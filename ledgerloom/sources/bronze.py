@@ -82,13 +82,8 @@ def append_files(
     if changed := [p for p in todo if name(p) in loaded]:
         left = {r[0] for r in reader(spark, changed).select(file_column).distinct().collect()}
         tables.empty_partitions(spark, table_dir, rows.schema, file_column, sorted({name(p) for p in changed} - left))
-    (
-        rows.hint("rebalance", file_column)  # a large file is written by several tasks
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(file_column)
-        .parquet(table_dir)
-    )
+    # Tasks read whole files or ranges of one, so rows already lie together by file and need no shuffle.
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(file_column).parquet(table_dir)
     batches.note(spark, load_log(table_dir), {name(p): states[p] for p in todo})
     return [name(p) for p in todo]
 
@@ -127,8 +122,8 @@ def read_feed_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def load_events(spark: SparkSession, landing: str | Sequence[str], table_dir: str, with_load_day: bool) -> list[str]:
-    """Appends new web-event files to a bronze events table."""
-    paths = files.list_files(spark, landing, [".jsonl", ".json"]) if isinstance(landing, str) else list(landing)
+    """Appends new web-event files, plain or gzipped, to a bronze events table."""
+    paths = files.list_files(spark, landing, [".jsonl", ".json", ".jsonl.gz", ".json.gz"]) if isinstance(landing, str) else list(landing)
     return append_files(spark, paths, lambda s, p: files.read_events(s, p, with_load_day), table_dir)
 
 

@@ -1,6 +1,7 @@
 """Versioned tables, day rebuilds and exactly-once bronze appends."""
 
 import datetime as dt
+import gzip
 import os
 import tempfile
 
@@ -106,3 +107,25 @@ def test_csv_and_parquet_snapshots_give_the_same_rows(spark, work):
     bronze.load_catalog(spark, land, f"{work}/b")
     got = sorted(map(tuple, bronze.read_catalog_table(spark, f"{work}/b").collect()), key=repr)
     assert got == sorted(data * 2, key=repr)
+
+
+def test_files_are_loaded_without_a_shuffle(spark, work):
+    paths = [f"{work}/web_events_2024-01-0{day}.jsonl" for day in (1, 2)]
+    for path in paths:
+        with open(path, "w") as fh:
+            fh.write('{"event_id":"a"}\n{"event_id":"b"}\n')
+    spark.sparkContext.setJobGroup(work, "load")
+    bronze.append_files(spark, paths, lambda s, p: files.read_events(s, p, True), f"{work}/bronze")
+    spark.sparkContext.setJobGroup("", "")
+    tracker = spark.sparkContext.statusTracker()
+    writes = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(work)]
+    assert writes and all(len(job.stageIds) == 1 for job in writes)
+    assert bronze.read_events_table(spark, f"{work}/bronze", with_load_day=True).count() == 4
+
+
+def test_gzipped_event_files_are_loaded(spark, work):
+    os.makedirs(f"{work}/landing")
+    with gzip.open(f"{work}/landing/web_events_2024-01-01.jsonl.gz", "wt") as fh:
+        fh.write('{"event_id":"a","ts":"2024-01-01T10:00:00+02:00"}\n')
+    assert bronze.load_events(spark, f"{work}/landing", f"{work}/bronze", with_load_day=False) == ["web_events_2024-01-01.jsonl.gz"]
+    assert [(r.event_id, r.ts) for r in bronze.read_events_table(spark, f"{work}/bronze", with_load_day=False).collect()] == [("a", dt.datetime(2024, 1, 1, 8))]
