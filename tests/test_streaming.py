@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import pathlib
 import shutil
 import tempfile
 import time
@@ -87,6 +88,24 @@ def test_event_stream_moves_an_event_when_an_earlier_copy_arrives(spark, work):
     assert mart == {dt.date(2024, 1, 3): (1, 1), dt.date(2024, 1, 4): (1, 0), dt.date(2024, 1, 5): (1, 0), None: (1, 0)}
 
 
+def stored_files(state):
+    return {str(p) for p in pathlib.Path(events.fact_dir(state)).rglob("part-*.parquet")}
+
+
+def test_event_stream_leaves_stored_events_in_place_when_others_join_their_day(spark, work):
+    land, state = f"{work}/landing", f"{work}/state"
+    marts = {"late": (schemas.GOLD_DAILY_LATE_IMPACT, gold.gold_daily_late_impact)}
+    # Made-up click-stream: the second file adds an event to a day that is stored already.
+    write_lines(land, "web_events_2024-01-05.jsonl", [event("e1", "2024-01-05T10:00:00Z", "purchase", "2024-01-05")])
+    events.run_event_stream(spark, land, state, marts=marts)
+    before = stored_files(state)
+    write_lines(land, "web_events_2024-01-06.jsonl", [event("e2", "2024-01-05T11:00:00Z", "purchase", "2024-01-06")])
+    events.run_event_stream(spark, land, state, marts=marts)
+    assert before and before < stored_files(state)
+    mart = events.read_mart(spark, state, "late", schemas.GOLD_DAILY_LATE_IMPACT).collect()
+    assert [(r.date, r.events, r.late_purchases) for r in mart] == [(dt.date(2024, 1, 5), 2, 2)]
+
+
 @pytest.mark.parametrize("zone", ["UTC", "Europe/Berlin"])
 def test_event_stream_survives_a_stop_between_deleting_and_replacing_a_day(spark, work, monkeypatch, zone):
     """The stop is made up: the old files of a day are gone, the new ones not yet in place."""
