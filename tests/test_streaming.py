@@ -11,6 +11,7 @@ import time
 import pytest
 
 from ledgerloom import schemas
+from ledgerloom.plans import events as event_reports
 from ledgerloom.plans import gold
 from ledgerloom.sources import staging
 from ledgerloom.streaming import events, feed
@@ -106,6 +107,23 @@ def test_event_stream_leaves_stored_events_in_place_when_others_join_their_day(s
     assert [(r.date, r.events, r.late_purchases) for r in mart] == [(dt.date(2024, 1, 5), 2, 2)]
 
 
+def test_event_stream_replaces_rows_whose_partition_ends_up_empty(spark, work):
+    land, state = f"{work}/landing", f"{work}/state"
+    marts = {"funnel": (schemas.DAILY_FUNNEL, event_reports.daily_funnel)}
+    # Made-up click-stream: both events come again, one of them without a time, the other a day earlier.
+    write_lines(land, "web_events_2024-01-05.jsonl", [event("e1", None, "purchase", "2024-01-05"), event("e2", "2024-01-05T11:00:00Z", "page_view", "2024-01-05")])
+    events.run_event_stream(spark, land, state, marts=marts)
+    write_lines(land, "web_events_2024-01-06.jsonl", [event("e1", None, "purchase", "2024-01-06"), event("e2", "2024-01-04T11:00:00Z", "page_view", "2024-01-06")])
+    write_lines(land, "web_events_2024-01-07.jsonl", [event("e3", "2024-01-05T09:00:00Z", "page_view", "2024-01-07")])
+    events.run_event_stream(spark, land, state, marts=marts)
+    kept = events.read_fact(spark, state).selectExpr("event_id", "CAST(ts AS STRING)", "CAST(load_ts AS DATE)").collect()
+    assert sorted(map(tuple, kept)) == [
+        ("e1", None, dt.date(2024, 1, 5)), ("e2", "2024-01-04 11:00:00", dt.date(2024, 1, 6)), ("e3", "2024-01-05 09:00:00", dt.date(2024, 1, 7)),
+    ]
+    funnel = events.read_mart(spark, state, "funnel", schemas.DAILY_FUNNEL).collect()
+    assert {r.date: (r.page_views, r.purchase) for r in funnel} == {None: (0, 1), dt.date(2024, 1, 4): (1, 0), dt.date(2024, 1, 5): (1, 0)}
+
+
 @pytest.mark.parametrize("zone", ["UTC", "Europe/Berlin"])
 def test_event_stream_survives_a_stop_between_deleting_and_replacing_a_day(spark, work, monkeypatch, zone):
     """The stop is made up: the old files of a day are gone, the new ones not yet in place."""
