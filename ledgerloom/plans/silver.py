@@ -5,6 +5,8 @@ Each model is a function of DataFrames.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -130,14 +132,15 @@ def typed_events(raw: DataFrame) -> DataFrame:
     return raw.select(*cols)
 
 
-def kept_events(raw: DataFrame) -> DataFrame:
+def kept_events(raw: DataFrame, keep: Callable[..., DataFrame] = keep_first) -> DataFrame:
     """One row per event id (NULL ids together): the copy with the earliest
     event time, NULL first, then the earliest arrival day when the input has
     one, then the remaining columns. Both event facts keep the same copy, so
-    the warehouse deduplicates the click-stream once."""
+    the warehouse deduplicates the click-stream once. ``keep`` is the way to
+    find the first row of each id."""
     events = typed_events(raw)
     order = ["ts", "load_day"] if "load_day" in events.columns else ["ts"]
-    return keep_first(events, ["event_id"], order)
+    return keep(events, ["event_id"], order)
 
 
 def fact_web_events(raw: DataFrame) -> DataFrame:
@@ -147,7 +150,7 @@ def fact_web_events(raw: DataFrame) -> DataFrame:
     return kept_events(raw).select(*EVENT_COLUMNS)
 
 
-def fact_web_events_v2(raw: DataFrame) -> DataFrame:
+def fact_web_events_v2(raw: DataFrame, keep: Callable[..., DataFrame] = keep_first) -> DataFrame:
     """As :func:`fact_web_events`, plus the end of the kept row's arrival day
     (``load_ts``) and the whole hours of delay (``delay_h``)."""
-    return with_lateness(kept_events(raw)).select(*EVENT_COLUMNS, "load_ts", "delay_h")
+    return with_lateness(kept_events(raw, keep)).select(*EVENT_COLUMNS, "load_ts", "delay_h")

@@ -14,6 +14,7 @@ import datetime as dt
 import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from pyspark.sql import types as T
 
 from ledgerloom import schemas
 from ledgerloom.functions import utc_day
+from ledgerloom.operators.dedup import keep_first_of_few
 from ledgerloom.operators.joins import daily_rates
 from ledgerloom.plans import events as event_reports
 from ledgerloom.plans import gold, params, quality, sales, silver
@@ -73,17 +75,23 @@ def write_table(df: DataFrame, warehouse_dir: str, name: str) -> str:
     return _write(df, warehouse_dir, SPECS[name])
 
 
+def write_in_place(df: DataFrame, warehouse_dir: str, name: str) -> str:
+    """As :func:`write_table`, for rows that already lie together by day: each
+    task writes the rows it has."""
+    return _write(df, warehouse_dir, SPECS[name], gather=False)
+
+
 def stored(df: DataFrame, warehouse_dir: str, spec: TableSpec) -> DataFrame:
     """``df`` as read back after replacing the table ``spec`` with it."""
     _write(df, warehouse_dir, spec)
     return tables.read_table(df.sparkSession, table_dir(warehouse_dir, spec.name), spec.stored_schema, spec.columns)
 
 
-def _write(df: DataFrame, warehouse_dir: str, spec: TableSpec) -> str:
+def _write(df: DataFrame, warehouse_dir: str, spec: TableSpec, gather: bool = True) -> str:
     out = df.select(*spec.columns)
     if spec.day is not None:
         out = out.withColumn(spec.day_column, spec.day())
-    return tables.replace_table(out, table_dir(warehouse_dir, spec.name), spec.day_column)
+    return tables.replace_table(out, table_dir(warehouse_dir, spec.name), spec.day_column, gather)
 
 
 def read_warehouse_table(spark: SparkSession, warehouse_dir: str, name: str, since_day: str | None = None) -> DataFrame:
@@ -116,9 +124,11 @@ def build_warehouse(spark: SparkSession, inputs: Inputs, warehouse_dir: str) ->
     write_table(silver.dim_product(inputs.catalog), warehouse_dir, "dim_product")
     write_table(silver.fact_orders(inputs.feed, inputs.fx), warehouse_dir, "fact_orders")
     # Both event facts keep the same copy of each event: deduplicate once, then
-    # project the late-arrival fact down to the plain one.
-    write_table(silver.fact_web_events_v2(inputs.web_events), warehouse_dir, "fact_web_events_v2")
-    write_table(read("fact_web_events_v2").select(*silver.EVENT_COLUMNS), warehouse_dir, "fact_web_events")
+    # project the late-arrival fact down to the plain one. Events arrive and are
+    # stored by day, so neither write has to gather them again.
+    keep = partial(keep_first_of_few, together=utc_day("ts"))
+    write_in_place(silver.fact_web_events_v2(inputs.web_events, keep), warehouse_dir, "fact_web_events_v2")
+    write_in_place(read("fact_web_events_v2").select(*silver.EVENT_COLUMNS), warehouse_dir, "fact_web_events")
 
     write_table(gold.gold_daily_metrics(read("fact_web_events"), read("fact_orders")), warehouse_dir, "gold_daily_metrics")
     write_table(gold.gold_daily_late_impact(read("fact_web_events_v2")), warehouse_dir, "gold_daily_late_impact")

@@ -8,13 +8,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job needs for correct results: UTC days, failing casts
-# instead of silent NULLs, and adaptive execution for skewed keys.
+# instead of silent NULLs, and adaptive execution for skewed keys. Tables are
+# stored with zstd, as ids made of random digits do not shrink with Spark's default.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
 }
 
 

@@ -78,18 +78,20 @@ def expire_versions(spark: SparkSession, table_dir: str, keep: Sequence[str]) ->
     return foreign
 
 
-def replace_table(df: DataFrame, table_dir: str, day_column: str | None) -> str:
+def replace_table(df: DataFrame, table_dir: str, day_column: str | None, gather: bool = True) -> str:
     """Writes ``df`` as a new complete version of the table, partitioned by
     ``day_column`` (which must be a column of ``df``); returns its path.
 
     The rows are rebalanced on the day column first: each day lands in few
-    files, while adaptive execution splits an oversized day across tasks."""
+    files, while adaptive execution splits an oversized day across tasks.
+    Without ``gather`` rows are written where they are, which saves moving those
+    that already lie together by day."""
     path = f"{table_dir.rstrip('/')}/{new_version_name()}"
     _written_here.add(path)
-    if day_column:
-        df.hint("rebalance", day_column).write.mode("errorifexists").partitionBy(day_column).parquet(path)
-    else:
-        df.hint("rebalance").write.mode("errorifexists").parquet(path)
+    if gather:
+        df = df.hint("rebalance", *([day_column] if day_column else []))
+    writer = df.write.mode("errorifexists")
+    (writer.partitionBy(day_column) if day_column else writer).parquet(path)
     return path
 
 

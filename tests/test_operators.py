@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import convert_amount, line_amount
 from ledgerloom.operators.asof import asof_lookup
-from ledgerloom.operators.dedup import keep_earliest
+from ledgerloom.operators.dedup import keep_earliest, keep_first, keep_first_of_few, split_repeated
 from ledgerloom.operators.quality import interval_checks
 
 
@@ -32,6 +32,17 @@ def test_keep_earliest_is_order_independent_and_idempotent(spark):
     assert once == sorted(map(tuple, keep_earliest(keep_earliest(a, "k", "ts"), "k", "ts").collect()), key=repr)
 
 
+def test_keep_first_of_few_moves_only_repeated_keys(spark):
+    rows = [(f"id{i}", i % 7, "x") for i in range(300)]
+    rows += [("id3", None, "y"), ("id4", 0, "b"), ("id4", 0, "a"), ("id5", 5, "x"), (None, 2, "p"), (None, 1, None)]
+    df = spark.createDataFrame(rows, "id string, t int, v string").repartition(5)
+    single, others = split_repeated(df, ["id"])
+    assert others.count() == 9 and single.count() == 297
+    expected = sorted(map(str, keep_first(df, ["id"], ["t"]).collect()))
+    assert sorted(map(str, keep_first_of_few(df, ["id"], ["t"]).collect())) == expected
+    assert sorted(map(str, keep_first_of_few(df, ["id"], ["t"], together=F.col("t")).collect())) == expected
+
+
 def test_asof_lookup_matches_range_join(spark):
     rng = random.Random(11)
     dims, facts = [], []
