@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import utc_day
+from ledgerloom.operators.dedup import split_repeated
 from ledgerloom.operators.quality import check_not_null, check_unique, count_stale, interval_checks
 from ledgerloom.plans import gold, params, silver
 from ledgerloom.plans.sales import epoch_seconds
@@ -49,13 +50,20 @@ def dq_gold_freshness(gold_daily_metrics: DataFrame, as_of: str = params.DEFAULT
     return count_stale(gold_daily_metrics, "date", run_day(as_of), days, "gold_freshness")
 
 
-def key_checks(df: DataFrame, key: str, required: list[str], unique_label: str, not_null_label: str) -> DataFrame:
+def key_checks(
+    df: DataFrame, key: str, required: list[str], unique_label: str, not_null_label: str, few_repeats: bool = False
+) -> DataFrame:
     """Both key checks of a fact from one aggregation by key: (test, failures)
-    rows for repeated keys and for rows missing a required column."""
+    rows for repeated keys and for rows missing a required column. With
+    ``few_repeats`` only rows whose key may repeat move for it, but ``df`` is
+    read three times."""
     missing = F.lit(False)
     for c in required:
         missing = missing | F.col(c).isNull()
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.count_if(missing).alias("missing"))
+    single, others = split_repeated(df, [key]) if few_repeats else (None, df)
+    per_key = others.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.count_if(missing).alias("missing")).select("n", "missing")
+    if single is not None:
+        per_key = per_key.union(single.select(F.lit(1).cast("long"), missing.cast("long")))
     totals = per_key.agg(
         F.count_if(F.col("n") > 1).alias("repeated"), F.coalesce(F.sum("missing"), F.lit(0)).cast("long").alias("missing")
     )
@@ -70,13 +78,14 @@ def key_checks(df: DataFrame, key: str, required: list[str], unique_label: str,
 
 
 def dq_checks(
-    fact_orders: DataFrame, fact_web_events: DataFrame, gold_daily_metrics: DataFrame, as_of: str = params.DEFAULT_AS_OF
+    fact_orders: DataFrame, fact_web_events: DataFrame, gold_daily_metrics: DataFrame, as_of: str = params.DEFAULT_AS_OF, stored: bool = False
 ) -> DataFrame:
     """The five checks as (test, failures) rows: each fact is aggregated once
-    by its key for both of its checks."""
+    by its key for both of its checks. Events that are ``stored``, and so cheap
+    to read again, mostly stay where they are read."""
     return (
         key_checks(fact_orders, "order_id", ["order_id", "order_ts"], "fact_orders_pk_unique", "orders_not_null")
-        .unionByName(key_checks(fact_web_events, "event_id", ["event_id", "ts"], "fact_web_events_pk_unique", "events_not_null"))
+        .unionByName(key_checks(fact_web_events, "event_id", ["event_id", "ts"], "fact_web_events_pk_unique", "events_not_null", stored))
         .unionByName(dq_gold_freshness(gold_daily_metrics, as_of).withColumnRenamed("stale_days", "failures"))
     )
 

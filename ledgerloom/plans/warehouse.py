@@ -238,7 +238,7 @@ def daily_refresh(spark: SparkSession, landing: Landing, warehouse_dir: str, as_
         def read(name: str) -> DataFrame:
             return read_warehouse_table(spark, warehouse_dir, name)
 
-        checks = quality.dq_checks(read("fact_orders"), read("fact_web_events"), read("gold_daily_metrics"), as_of)
+        checks = quality.dq_checks(read("fact_orders"), read("fact_web_events"), read("gold_daily_metrics"), as_of, stored=True)
         tables.replace_table(checks, table_dir(warehouse_dir, "dq_checks"), None)
         reports = {
             "top_categories_gmv": sales.top_categories_gmv(inputs.feed, inputs.fx, read("dim_product"), as_of),

@@ -111,14 +111,16 @@ def _feed_reader(spark, paths):
 
 
 def load_feed(spark: SparkSession, landing: str | Sequence[str], table_dir: str) -> list[str]:
-    """Appends new ``*.jsonl`` feed files to the bronze feed."""
-    paths = files.list_files(spark, landing, [".jsonl", ".json"]) if isinstance(landing, str) else list(landing)
+    """Appends new ``*.jsonl`` feed files, plain or gzipped, to the bronze feed."""
+    paths = files.list_files(spark, landing, [".jsonl", ".json", ".jsonl.gz", ".json.gz"]) if isinstance(landing, str) else list(landing)
     return append_files(spark, paths, _feed_reader, table_dir)
 
 
 def read_feed_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The bronze feed: one row per loaded line, with ``src_file``."""
-    return read_table(spark, table_dir, schemas.FEED_LINE, keep_file="src_file")
+    """The bronze feed: one row per loaded line, with ``src_file``, the name of
+    its file before it was gzipped."""
+    feed = read_table(spark, table_dir, schemas.FEED_LINE, keep_file="src_file")
+    return feed.withColumn("src_file", F.regexp_replace("src_file", r"\.gz$", ""))
 
 
 def load_events(spark: SparkSession, landing: str | Sequence[str], table_dir: str, with_load_day: bool) -> list[str]:

@@ -10,6 +10,7 @@ from ledgerloom.functions import convert_amount, line_amount
 from ledgerloom.operators.asof import asof_lookup
 from ledgerloom.operators.dedup import keep_earliest, keep_first, keep_first_of_few, split_repeated
 from ledgerloom.operators.quality import interval_checks
+from ledgerloom.plans.quality import key_checks
 
 
 def test_keep_earliest_nulls_and_ties(spark):
@@ -43,6 +44,13 @@ def test_keep_first_of_few_moves_only_repeated_keys(spark):
     assert sorted(map(str, keep_first_of_few(df, ["id"], ["t"], together=F.col("t")).collect())) == expected
 
 
+def test_key_checks_count_the_same_with_few_repeats(spark):
+    rows = [(f"id{i}", i) for i in range(50)] + [("id1", None), ("id1", 3), ("id2", 4), (None, 5), (None, 6), ("only", None)]
+    df = spark.createDataFrame(rows, "id string, t int").repartition(3)
+    for few in (False, True):
+        assert [tuple(r) for r in key_checks(df, "id", ["id", "t"], "unique", "filled", few).collect()] == [("unique", 3), ("filled", 4)]
+
+
 def test_asof_lookup_matches_range_join(spark):
     rng = random.Random(11)
     dims, facts = [], []
