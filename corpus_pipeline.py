@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm import mixing, near_duplicates, packing, personal_data, toxicity
 from ledgerloom.llm.queries import read, with_form
 from ledgerloom.llm.staging import passing, staged
+from ledgerloom.operators.joins import filter_listed
 
 ROW = "_pipeline_row"
 
@@ -47,7 +48,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     members = linked.union(linked.select(F.col("component_id").alias(ROW), "component_id").distinct())
     smallest = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)).alias("smallest")
     chosen = members.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(smallest).select(f"smallest.{ROW}")
-    return rows.join(members.join(chosen, ROW, "left_anti"), ROW, "left_anti").select(rows.columns)
+    copies = members.join(chosen, ROW, "left_anti")
+    return filter_listed(rows, copies, F.col(ROW), keep=False)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.components import components
 from ledgerloom.llm.staging import staged
 from ledgerloom.llm.text import hash_strings, mix, ngrams, owners, slices, split_words
+from ledgerloom.operators.dedup import KEY_BITS
+from ledgerloom.operators.joins import filter_listed
 
 NGRAM = 5
 PERCENT = 80
@@ -312,7 +314,9 @@ def near_duplicates(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT) ->
     members = staged(distinct.select("content", "doc_id").join(families, "content"), "members")
     bins = max(1, members.count() // BLOCK_ROWS)
     tasks = F.when(F.col("large"), F.col("task")).otherwise(F.pmod(F.xxhash64("family"), F.lit(bins)))  # many small families share a task
-    compared = texts.join(members.select("doc_id"), "doc_id", "left_semi").join(in_blocks(members, "family", BLOCK_ROWS), "doc_id").select(tasks.alias("task"), "family", "content", "text")
+    # few texts have a family; the others are left out before the join moves any
+    own = filter_listed(texts, members, F.pmod(F.hash("doc_id"), F.lit(KEY_BITS)))
+    compared = own.join(in_blocks(members, "family", BLOCK_ROWS), "doc_id").select(tasks.alias("task"), "family", "content", "text")
     links = compared.groupBy("task").applyInArrow(_links(n, percent), "a long, b long")
 
     joined = components(links).toDF("content", "joined")

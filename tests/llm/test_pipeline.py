@@ -45,6 +45,22 @@ def test_filters_judge_each_row(spark, tmp_path):
     assert corpus_pipeline.mask_personal_data(spark, left, str(tmp_path)).count() == len(expected)
 
 
+def test_texts_stay_in_place_when_copies_are_dropped(spark, tmp_path):
+    text = texts(10)
+    rows = [(i, next(text)) for i in range(60)]
+    docs = frame(spark, rows + [(100 + i, t) for i, t in rows[:20]]).coalesce(1)
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in plain}
+    try:
+        for k, v in plain.items():
+            spark.conf.set(k, v)
+        left = [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert left == list(range(60))  # in the order in which they are stored, so no shuffle moved them
+
+
 def test_mixture_and_packing_take_each_row(spark):
     text = texts(9)
     docs = frame(spark, [((None, 1, LARGE)[i % 3], next(text)) for i in range(150)])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import convert_amount, line_amount
 from ledgerloom.operators.asof import asof_lookup
 from ledgerloom.operators.dedup import keep_earliest, keep_first, keep_first_of_few, split_repeated
+from ledgerloom.operators.joins import filter_listed
 from ledgerloom.operators.quality import interval_checks
 from ledgerloom.plans.quality import key_checks
 
@@ -136,3 +137,13 @@ def test_bucketed_scd2_matches_single_window(spark):
     plain = scd2(df, "k", "t", close, F.lit(10**6)).collect()
     bucketed = scd2(df, "k", "t", close, F.lit(10**6), bucket=(F.col("t") / 37).cast("int")).collect()
     assert sorted(map(tuple, plain)) == sorted(map(tuple, bucketed))
+
+
+def test_filter_listed_keeps_or_drops_listed_positions(spark):
+    ids = [0, 1, 62, 63, 64, 127, 128, (5 << 33) + 63, (5 << 33) + 64, None]
+    df, listed = spark.createDataFrame([(i, "x") for i in ids + [63]], "id long, v string"), {0, 63, 128, (5 << 33) + 64, 999}
+    given = spark.createDataFrame([(i,) for i in [*listed, 63]], "id long")
+    kept, others = (filter_listed(df, given, F.col("id"), keep) for keep in (True, False))
+    assert kept.columns == others.columns == ["id", "v"]
+    assert sorted(r.id for r in kept.collect()) == [0, 63, 63, 128, (5 << 33) + 64]
+    assert {r.id for r in others.collect()} == set(ids) - listed
